@@ -13,6 +13,7 @@ from clicklake.queries.sql import (
     PRICED_SHOP_EVENTS,
     REQUIRED_SHOP_EVENTS,
     double_only,
+    is_nan,
     long_only,
     time_only,
 )
@@ -187,9 +188,9 @@ def exact_median(spark: SparkSession, root: str) -> DataFrame:
     return median_of(source(spark, root, "refined_events"), "price", rel_error=0.0)
 
 
-LOWER_MEDIAN_PRICE_SQL = """
-SELECT quantile_disc(price, 0.5) FILTER (WHERE NOT isnan(price)) AS median,
-       count(price) FILTER (WHERE NOT isnan(price)) AS values
+LOWER_MEDIAN_PRICE_SQL = f"""
+SELECT quantile_disc(price, 0.5) FILTER (WHERE NOT {is_nan('price')}) AS median,
+       count(price) FILTER (WHERE NOT {is_nan('price')}) AS values
 FROM refined_events
 """
 

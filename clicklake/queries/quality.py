@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.operators import quality as ops
 from clicklake.queries import source
+from clicklake.queries.sql import is_nan
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -25,10 +26,10 @@ def check_positive(spark: SparkSession, root: str) -> DataFrame:
     return ops.positive(source(spark, root, "refined_events"))
 
 
-POSITIVE_PRICE_CHECK_SQL = """
+POSITIVE_PRICE_CHECK_SQL = f"""
 SELECT 'positive:price' AS check,
-       count(*) FILTER (WHERE price <= 0 AND NOT isnan(price)) AS violations,
-       count(*) FILTER (WHERE price <= 0 AND NOT isnan(price)) = 0 AS passed
+       count(*) FILTER (WHERE price <= 0 AND NOT {is_nan('price')}) AS violations,
+       count(*) FILTER (WHERE price <= 0 AND NOT {is_nan('price')}) = 0 AS passed
 FROM refined_events
 """
 

@@ -102,6 +102,11 @@ FROM ({PRICED_SHOP_EVENTS}) AS p
 """)
 
 
+def is_nan(col: str) -> str:
+    """NaN test that does not trust column statistics (Parquet min/max omit NaN)."""
+    return f"(lower(CAST({col} AS VARCHAR)) = 'nan')"
+
+
 def half_up(num: str, den: str, factor: int = 100, digits: int = 2) -> str:
     """round(factor * num / den, digits), halves away from zero, on whole numbers (num >= 0)."""
     m = factor * 10**digits
@@ -111,6 +116,6 @@ def half_up(num: str, den: str, factor: int = 100, digits: int = 2) -> str:
 
 def money(price: str, keep: str = "TRUE") -> str:
     """Exact sum of ``price`` where ``keep``, rounded to cents; NaN if a NaN is summed."""
-    return (f"(CASE WHEN bool_or(({keep}) AND isnan({price})) THEN 'NaN'::DOUBLE "
-            f"ELSE round(sum(CASE WHEN ({keep}) AND NOT isnan({price}) "
+    return (f"(CASE WHEN bool_or(({keep}) AND {is_nan(price)}) THEN 'NaN'::DOUBLE "
+            f"ELSE round(sum(CASE WHEN ({keep}) AND NOT {is_nan(price)} "
             f"THEN {price}::DECIMAL(30,8) END), 2)::DOUBLE END)")
