@@ -53,12 +53,14 @@ def type_events(df: DataFrame, fmt: str = "yyyy-MM-dd HH:mm:ss", suffix: str = "
     columns = list(columns)
     exprs = []
     for c in columns:
+        # The parsers trim themselves and reject blank text, so only text columns
+        # need the blank-to-NULL rule.
         if c == "event_time":
-            e = parse_utc_time(clean_text(c), fmt, suffix)
+            e = parse_utc_time(c, fmt, suffix)
         elif c in ID_COLUMNS:
-            e = to_long(clean_text(c))
+            e = to_long(c)
         elif c == PRICE_COLUMN:
-            e = to_double(clean_text(c))
+            e = to_double(c)
         else:
             e = clean_text(c)
         exprs.append(e.alias(c))
@@ -66,8 +68,15 @@ def type_events(df: DataFrame, fmt: str = "yyyy-MM-dd HH:mm:ss", suffix: str = "
 
 
 def require(df: DataFrame, cols: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows where any of ``cols`` is NULL; NULLs elsewhere never drop a row."""
-    return df.dropna(how="any", subset=list(cols))
+    """Drop rows where any of ``cols`` is NULL; NULLs elsewhere never drop a row.
+
+    Written as plain ``IS NOT NULL`` conditions so the optimizer knows these
+    columns are never NULL downstream.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
 
 
 def drop_missing(df: DataFrame, col: str = PRICE_COLUMN) -> DataFrame:
@@ -199,6 +208,28 @@ def impute_median(df: DataFrame, col: str = PRICE_COLUMN, rel_error: float = 0.0
     return df.withColumn(col, F.coalesce(F.col(col), median))
 
 
+def apply_price_policy(df: DataFrame, policy: str, fill_value: float | None,
+                       col: str = PRICE_COLUMN) -> DataFrame:
+    """Apply a decided policy: ``keep``, ``drop`` (rows with NULL ``col``) or ``impute``."""
+    if policy == "drop":
+        return df.filter(F.col(col).isNotNull())
+    if policy == "impute" and fill_value is not None:
+        return df.withColumn(col, F.coalesce(F.col(col), F.lit(float(fill_value))))
+    return df
+
+
+def decide_price_policy(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05,
+                        rel_error: float = 0.01) -> tuple[str, float | None]:
+    """Run the one-row policy aggregation and return ``(policy, fill_value)``.
+
+    Only one row of three numbers reaches the driver.  Applying the result as
+    literals keeps the rest of a plan free of subqueries, which lets Spark reuse
+    a shuffle that several branches of the plan share.
+    """
+    row = price_policy(df, col, threshold, rel_error).select("policy", "fill_value").first()
+    return (row["policy"], row["fill_value"]) if row else ("keep", None)
+
+
 def resolve_nulls(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05,
                   rel_error: float = 0.01) -> DataFrame:
     """Apply the missing-price policy chosen from the data (see ``price_policy``).

@@ -25,10 +25,17 @@ _OFFSET = "__sessions_before"
 
 
 def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = 3600) -> DataFrame:
-    """Add the bucket number of ``time`` (whole ``bucket_seconds`` since the epoch)."""
+    """Add the bucket number of ``time`` (whole ``bucket_seconds`` since the epoch).
+
+    Rows without a time get no bucket and are left out.  Stating that the
+    bucket is never NULL before any shuffle keeps the optimizer from adding
+    the condition on one branch of a plan only, so branches that read the same
+    shuffle stay identical and Spark runs that shuffle once.
+    """
     if BUCKET in df.columns:
         return df
-    return df.withColumn(BUCKET, F.floor(F.unix_seconds(F.col(time)) / F.lit(bucket_seconds)))
+    bucket = F.floor(F.unix_seconds(F.col(time)) / F.lit(bucket_seconds))
+    return df.withColumn(BUCKET, bucket).filter(F.col(BUCKET).isNotNull())
 
 
 def _seconds_between(later, earlier) -> Column:

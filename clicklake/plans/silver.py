@@ -5,8 +5,8 @@ fill unknown text, deduplicate, sessionize, stamp.  The price policy therefore
 counts repeated rows, and rows that differ only by a missing versus ``unknown``
 brand merge in deduplication.
 
-Plan: the price policy is a scalar subquery (one aggregation pass).  The event
-rows are then shuffled once, by ``(user_id, time bucket)``: deduplication and
+Plan: the price policy comes from one aggregation pass.  The event rows are
+then shuffled once, by ``(user_id, time bucket)``: deduplication and
 the session windows both run on that partitioning, so no second exchange of
 the events is needed and a very active user is spread over many tasks.
 """
@@ -18,7 +18,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import RefineConfig
-from clicklake.operators.cleaning import fill_text, require, resolve_nulls, stamp, type_events
+from clicklake.operators.cleaning import (
+    apply_price_policy,
+    decide_price_policy,
+    fill_text,
+    require,
+    stamp,
+    type_events,
+)
 from clicklake.operators.sessions import BUCKET, add_time_bucket, sessionize
 from clicklake.plans.runlog import StepTimer
 from clicklake.schemas import (
@@ -38,10 +45,16 @@ def bind_by_position(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 
 def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
            ingested_at: datetime | str | None = None) -> DataFrame:
-    """Raw text events (nine columns, in order) to silver events; lazy."""
+    """Raw text events (nine columns, in order) to silver events.
+
+    The price policy is decided first by one small aggregation (one row to the
+    driver); everything after it is a lazy plan.
+    """
     typed = type_events(bind_by_position(raw), config.time_format, config.time_suffix)
     kept = require(typed, REQUIRED_COLUMNS)
-    priced = resolve_nulls(kept, PRICE_COLUMN, config.null_threshold, config.rel_error)
+    policy, fill = decide_price_policy(kept, PRICE_COLUMN, config.null_threshold,
+                                       config.rel_error)
+    priced = apply_price_policy(kept, policy, fill, PRICE_COLUMN)
     filled = fill_text(priced, TEXT_FILL_COLUMNS, config.fill_value)
     bucketed = add_time_bucket(filled, "event_time", config.bucket_seconds)
     unique = bucketed.repartition("user_id", BUCKET).dropDuplicates()
