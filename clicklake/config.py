@@ -14,14 +14,21 @@ class RefineConfig:
         above it they are filled with the median price.
     rel_error: allowed rank error of that median, as a share of the prices.
     bucket_seconds: sessionization splits each user's timeline into buckets of
-        this length so that one very active user is spread over many tasks.
+        this length; the window runs per user and bucket.
+    hot_user_rows: a user with more rows than this (by a bounded heavy-hitter
+        sketch) gets shorter buckets, holding about ``rows_per_bucket`` rows,
+        so that one very active user is spread over many tasks.
+    hot_users_tracked: how many heavy users the sketch reports.
     time_suffix: a trailing zone marker that raw event times may carry.
     """
 
     gap_seconds: int = 1800
     null_threshold: float = 0.05
     rel_error: float = 0.01
-    bucket_seconds: int = 3600
+    bucket_seconds: int = 86400
+    hot_user_rows: int = 250_000
+    rows_per_bucket: int = 250_000
+    hot_users_tracked: int = 64
     time_format: str = "yyyy-MM-dd HH:mm:ss"
     time_suffix: str = " UTC"
     fill_value: str = "unknown"

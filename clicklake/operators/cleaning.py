@@ -172,30 +172,48 @@ def column_null_profile(df: DataFrame, cols: Iterable[str] | None = None) -> Dat
 # --- missing-price policy -------------------------------------------------------------
 
 
-def price_policy(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05,
-                 rel_error: float = 0.01) -> DataFrame:
-    """One row: ``rows, nulls, null_share, policy, fill_value``, from a single aggregation.
-
-    policy is ``keep`` with no NULL, ``drop`` when the NULL share is below
-    ``threshold`` and ``impute`` otherwise (the threshold itself imputes);
-    fill_value is the approximate median of the present values, set only for
-    ``impute``.
-    """
-    stats = df.agg(
+def _price_stats(col: str, rel_error: float) -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(col).isNull()).alias("nulls"),
         approx_median_expr(col, rel_error).cast("double").alias("median"),
-    )
+    ]
+
+
+def _policy_columns(threshold: float) -> list[Column]:
     share = _share(F.col("nulls"), F.col("rows"))
     policy = (
         F.when(F.col("nulls") == 0, F.lit("keep"))
         .when(share < F.lit(threshold), F.lit("drop"))
         .otherwise(F.lit("impute"))
     )
-    return stats.select(
-        "rows", "nulls", share.alias("null_share"), policy.alias("policy"),
+    return [
+        F.col("rows"), F.col("nulls"), share.alias("null_share"), policy.alias("policy"),
         F.when(policy == "impute", F.col("median")).alias("fill_value"),
-    )
+    ]
+
+
+def price_policy(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05,
+                 rel_error: float = 0.01) -> DataFrame:
+    """One row: ``rows, nulls, null_share, policy, fill_value``, from a single aggregation.
+
+    policy is ``keep`` with no NULL, ``drop`` when the NULL share is below
+    ``threshold`` and ``impute`` otherwise (the threshold itself imputes);
+    fill_value is the approximate median of the present values, set only for
+    ``impute``.
+    """
+    return df.agg(*_price_stats(col, rel_error)).select(*_policy_columns(threshold))
+
+
+def profile_row(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05,
+                rel_error: float = 0.01, extra: Mapping[str, Column] | None = None):
+    """Run the policy aggregation, plus any ``extra`` aggregates, and return its one row.
+
+    Only that row reaches the driver.
+    """
+    extra = dict(extra or {})
+    stats = df.agg(*_price_stats(col, rel_error), *[c.alias(n) for n, c in extra.items()])
+    return stats.select(*_policy_columns(threshold), *extra).first()
 
 
 def impute_median(df: DataFrame, col: str = PRICE_COLUMN, rel_error: float = 0.01) -> DataFrame:
@@ -226,8 +244,8 @@ def decide_price_policy(df: DataFrame, col: str = PRICE_COLUMN, threshold: float
     literals keeps the rest of a plan free of subqueries, which lets Spark reuse
     a shuffle that several branches of the plan share.
     """
-    row = price_policy(df, col, threshold, rel_error).select("policy", "fill_value").first()
-    return (row["policy"], row["fill_value"]) if row else ("keep", None)
+    row = profile_row(df, col, threshold, rel_error)
+    return row["policy"], row["fill_value"]
 
 
 def resolve_nulls(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05,

@@ -8,10 +8,18 @@ previous event and the number of sessions started so far — comes from a small
 per-bucket summary (one row per active user-bucket), so the event rows are
 shuffled once, by ``(user, bucket)``, and a hot user spreads over as many tasks
 as it has active buckets.  The result is the same whatever the bucket length.
+
+Bucket lengths can differ by user: ordinary users get one coarse bucket (a day
+by default), which keeps the summary small, while the heavy hitters found by a
+bounded ``approx_top_k`` sketch get buckets sized to hold about
+``rows_per_bucket`` rows each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +32,63 @@ _FIRST_START = "__first_start"
 _OFFSET = "__sessions_before"
 
 
-def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = 3600) -> DataFrame:
-    """Add the bucket number of ``time`` (whole ``bucket_seconds`` since the epoch).
+def heavy_keys_expr(key: str, k: int = 64, tracked: int = 4096) -> Column:
+    """Aggregate: the ``k`` most frequent values of ``key`` with estimated counts.
+
+    A frequent-items sketch of ``tracked`` entries per task: bounded memory,
+    mergeable, one pass.  It can run inside another aggregation of the same
+    data, such as the silver profile.
+    """
+    return F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(tracked)})")
+
+
+def hot_bucket_seconds(heavy, first: datetime | None, last: datetime | None,
+                       hot_rows: int = 250_000, rows_per_bucket: int = 250_000) -> dict:
+    """Bucket length per heavy key: about ``rows_per_bucket`` rows per bucket.
+
+    ``heavy`` is the result of ``heavy_keys_expr``: ``(item, count)`` pairs.
+    Only keys with more than ``hot_rows`` rows get their own length; a key
+    with all its rows in one second cannot be split further and gets 1 s.
+    """
+    if not heavy or first is None or last is None:
+        return {}
+    span = max(1.0, (last - first).total_seconds() + 1.0)
+    plan = {}
+    for entry in heavy:
+        item, count = entry[0], entry[1]
+        if item is not None and count and count > hot_rows:
+            plan[item] = max(1, int(span * rows_per_bucket // count))
+    return plan
+
+
+def plan_hot_buckets(df: DataFrame, key: str = "user_id", time: str = "event_time",
+                     hot_rows: int = 250_000, rows_per_bucket: int = 250_000, k: int = 64,
+                     tracked: int = 4096) -> dict:
+    """Run one aggregation over ``df`` and return ``{key: bucket_seconds}`` for heavy keys.
+
+    At most ``k`` pairs come back to the driver.
+    """
+    row = df.agg(heavy_keys_expr(key, k, tracked).alias("heavy"), F.min(time), F.max(time)).first()
+    return hot_bucket_seconds(row[0], row[1], row[2], hot_rows, rows_per_bucket)
+
+
+def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = 86400,
+                    hot: Mapping | None = None, key: str = "user_id") -> DataFrame:
+    """Add the bucket number of ``time``: whole bucket lengths since the epoch.
 
-    Rows without a time get no bucket and are left out.  Stating that the
-    bucket is never NULL before any shuffle keeps the optimizer from adding
+    The length is ``bucket_seconds``, or for keys listed in ``hot`` their own
+    length.  Rows without a time get no bucket and are left out.  Stating that
+    the bucket is never NULL before any shuffle keeps the optimizer from adding
     the condition on one branch of a plan only, so branches that read the same
     shuffle stay identical and Spark runs that shuffle once.
     """
     if BUCKET in df.columns:
         return df
-    bucket = F.floor(F.unix_seconds(F.col(time)) / F.lit(bucket_seconds))
+    seconds = F.lit(int(bucket_seconds))
+    if hot:
+        lengths = F.create_map(*[x for k, v in hot.items() for x in (F.lit(k), F.lit(int(v)))])
+        seconds = F.coalesce(F.try_element_at(lengths, F.col(key)), seconds)
+    bucket = F.floor(F.unix_seconds(F.col(time)) / seconds)
     return df.withColumn(BUCKET, bucket).filter(F.col(BUCKET).isNotNull())
 
 
@@ -53,14 +107,15 @@ def _previous_bucket_last(events: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
-              gap_col: str = "gap_sec", bucket_seconds: int = 3600) -> DataFrame:
+              gap_col: str = "gap_sec", bucket_seconds: int = 86400,
+              hot: Mapping | None = None) -> DataFrame:
     """Add whole seconds since the key's previous event in time order (NULL for its first).
 
     Among rows with equal times, the first gets the gap to the earlier time and
     the rest 0.  Rows with a NULL key or time are left out.
     """
     base = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-    events = add_time_bucket(base, time, bucket_seconds)
+    events = add_time_bucket(base, time, bucket_seconds, hot, key)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     events = events.withColumn(_PREV, F.lag(time).over(in_bucket))
     edges = _previous_bucket_last(events, key, time)
@@ -71,8 +126,9 @@ def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
 
 
 def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
-               gap_seconds: int = 1800, bucket_seconds: int = 3600,
-               id_col: str = "session_id", keep_bucket: bool = False) -> DataFrame:
+               gap_seconds: int = 1800, bucket_seconds: int = 86400,
+               id_col: str = "session_id", keep_bucket: bool = False,
+               hot: Mapping | None = None) -> DataFrame:
     """Number each key's sessions and add ``id_col`` = ``<key>_<n>``, n from 1.
 
     A session starts at the key's first event and at every event more than
@@ -83,10 +139,11 @@ def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
 
     If ``df`` already carries the bucket column and is partitioned by
     ``(key, bucket)`` — as silver arranges it, to deduplicate in the same
-    shuffle — no further exchange of the event rows is planned.
+    shuffle — no further exchange of the event rows is planned.  ``hot`` gives
+    heavy keys their own bucket length (see ``plan_hot_buckets``).
     """
     base = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-    events = add_time_bucket(base, time, bucket_seconds)
+    events = add_time_bucket(base, time, bucket_seconds, hot, key)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag(time).over(in_bucket)

@@ -5,8 +5,8 @@ fill unknown text, deduplicate, sessionize, stamp.  The price policy therefore
 counts repeated rows, and rows that differ only by a missing versus ``unknown``
 brand merge in deduplication.
 
-Plan: the price policy comes from one aggregation pass.  The event rows are
-then shuffled once, by ``(user_id, time bucket)``: deduplication and
+Plan: the price policy and the heavy users come from one aggregation pass.
+The event rows are then shuffled once, by ``(user_id, time bucket)``: deduplication and
 the session windows both run on that partitioning, so no second exchange of
 the events is needed and a very active user is spread over many tasks.
 """
@@ -16,17 +16,24 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklake.config import RefineConfig
 from clicklake.operators.cleaning import (
     apply_price_policy,
-    decide_price_policy,
     fill_text,
+    profile_row,
     require,
     stamp,
     type_events,
 )
-from clicklake.operators.sessions import BUCKET, add_time_bucket, sessionize
+from clicklake.operators.sessions import (
+    BUCKET,
+    add_time_bucket,
+    heavy_keys_expr,
+    hot_bucket_seconds,
+    sessionize,
+)
 from clicklake.plans.runlog import StepTimer
 from clicklake.schemas import (
     PRICE_COLUMN,
@@ -47,16 +54,26 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
            ingested_at: datetime | str | None = None) -> DataFrame:
     """Raw text events (nine columns, in order) to silver events.
 
-    The price policy is decided first by one small aggregation (one row to the
-    driver); everything after it is a lazy plan.
+    One profiling aggregation runs first and returns a single row to the
+    driver: the missing-price policy and, from a bounded heavy-hitter sketch,
+    the users active enough to need shorter session buckets.  Everything after
+    it is a lazy plan.
     """
     typed = type_events(bind_by_position(raw), config.time_format, config.time_suffix)
     kept = require(typed, REQUIRED_COLUMNS)
-    policy, fill = decide_price_policy(kept, PRICE_COLUMN, config.null_threshold,
-                                       config.rel_error)
-    priced = apply_price_policy(kept, policy, fill, PRICE_COLUMN)
+    profile = profile_row(
+        kept, PRICE_COLUMN, config.null_threshold, config.rel_error,
+        extra={
+            "heavy": heavy_keys_expr("user_id", config.hot_users_tracked),
+            "first_time": F.min("event_time"),
+            "last_time": F.max("event_time"),
+        },
+    )
+    hot = hot_bucket_seconds(profile["heavy"], profile["first_time"], profile["last_time"],
+                             config.hot_user_rows, config.rows_per_bucket)
+    priced = apply_price_policy(kept, profile["policy"], profile["fill_value"], PRICE_COLUMN)
     filled = fill_text(priced, TEXT_FILL_COLUMNS, config.fill_value)
-    bucketed = add_time_bucket(filled, "event_time", config.bucket_seconds)
+    bucketed = add_time_bucket(filled, "event_time", config.bucket_seconds, hot, "user_id")
     unique = bucketed.repartition("user_id", BUCKET).dropDuplicates()
     sessions = sessionize(
         unique, "user_id", "event_time", config.gap_seconds, config.bucket_seconds

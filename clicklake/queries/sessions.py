@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from clicklake.functions import parse_utc_time, to_long
 from clicklake.operators import sessions as ops
 from clicklake.queries import source
@@ -14,7 +12,8 @@ from clicklake.queries.sql import long_only, sessions_of, time_only
 def event_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since the same user's previous refined event (NULL for the first)."""
     events = source(spark, root, "refined_events").select("user_id", "event_time")
-    return ops.with_gaps(events, "user_id", "event_time", "gap_sec")
+    hot = ops.plan_hot_buckets(events)
+    return ops.with_gaps(events, "user_id", "event_time", "gap_sec", hot=hot)
 
 
 USER_EVENT_GAPS_SQL = """
@@ -35,7 +34,9 @@ def _timed_users(spark: SparkSession, root: str) -> DataFrame:
 
 def sessionize(spark: SparkSession, root: str) -> DataFrame:
     """Each raw event with a valid user and time, labelled with its 30-minute-gap session."""
-    return ops.sessionize(_timed_users(spark, root), "user_id", "event_time", 1800)
+    events = _timed_users(spark, root)
+    hot = ops.plan_hot_buckets(events)
+    return ops.sessionize(events, "user_id", "event_time", 1800, hot=hot)
 
 
 _TIMED_USERS = f"""
@@ -50,8 +51,9 @@ SELECT * FROM ({_TIMED_USERS}) AS t WHERE user_id IS NOT NULL AND event_time IS
 
 def session_spans(spark: SparkSession, root: str) -> DataFrame:
     """One row per 30-minute-gap session of the raw events: start, end, rows, length."""
-    labelled = ops.sessionize(_timed_users(spark, root), "user_id", "event_time", 1800)
-    return ops.session_spans(labelled)
+    events = _timed_users(spark, root)
+    hot = ops.plan_hot_buckets(events)
+    return ops.session_spans(ops.sessionize(events, "user_id", "event_time", 1800, hot=hot))
 
 
 SESSION_SPANS_SQL = f"""

@@ -81,3 +81,22 @@ def test_purchases_per_dimension_sum_to_all_purchases(spark):
     perf = analytics.performance(events)
     sums = {r.dimension: r.n for r in perf.groupBy("dimension").agg(F.sum("purchases").alias("n")).collect()}
     assert sums == {"product": purchases, "brand": purchases, "category": purchases}
+
+
+def test_silver_is_the_same_when_heavy_users_get_short_buckets(spark):
+    from clicklake.config import RefineConfig
+
+    raw = source(spark, data_dir("sf0.001"), "shop_events")
+    plain = refine(raw, RefineConfig(hot_user_rows=10**12), ingested_at="2024-11-02 00:00:00")
+    split = refine(raw, RefineConfig(hot_user_rows=5, rows_per_bucket=3),
+                   ingested_at="2024-11-02 00:00:00")
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
+
+
+def test_heavy_key_plan_gives_short_buckets_to_busy_keys(spark):
+    df = _many_users(spark, 3)
+    plan = sessions.plan_hot_buckets(df, hot_rows=50, rows_per_bucket=10)
+    assert set(plan) == {1, 2, 3, 4, 5}
+    assert all(1 <= v < 20000 for v in plan.values())
+    assert sorted(map(tuple, sessions.sessionize(df, hot=plan).collect())) == \
+        sorted(map(tuple, sessions.sessionize(df).collect()))
