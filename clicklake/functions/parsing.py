@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # An optional sign, digits, an optional dot with digits, an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# The exact shape of the default event-time format.
+SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _col(col) -> Column:
@@ -35,6 +38,11 @@ def parse_utc_time(col, fmt: str = "yyyy-MM-dd HH:mm:ss", suffix: str = " UTC")
     (ISO ``T``/``Z`` forms, fractions, other zones, 2024-02-30) is NULL.
     """
     text = strip_suffix(F.trim(_col(col)), suffix)
+    if fmt == SECONDS_FORMAT:
+        # Exact shape first, then Spark's native text-to-timestamp cast, which
+        # rejects impossible calendar values and is much cheaper than a
+        # pattern-driven parser on billions of rows.
+        return F.when(text.rlike(SECONDS_PATTERN), text.try_cast("timestamp"))
     return F.try_to_timestamp(text, F.lit(fmt))
 
 

@@ -77,10 +77,10 @@ def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int
     """Add the bucket number of ``time``: whole bucket lengths since the epoch.
 
     The length is ``bucket_seconds``, or for keys listed in ``hot`` their own
-    length.  Rows without a time get no bucket and are left out.  Stating that
-    the bucket is never NULL before any shuffle keeps the optimizer from adding
-    the condition on one branch of a plan only, so branches that read the same
-    shuffle stay identical and Spark runs that shuffle once.
+    length.  The bucket is never NULL (rows without a time, which the session
+    operators leave out, get bucket 0): the optimizer then has no NULL
+    condition to add on one branch of a plan only, so branches that read the
+    same shuffle stay identical and Spark runs that shuffle once.
     """
     if BUCKET in df.columns:
         return df
@@ -88,24 +88,58 @@ def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int
     if hot:
         lengths = F.create_map(*[x for k, v in hot.items() for x in (F.lit(k), F.lit(int(v)))])
         seconds = F.coalesce(F.try_element_at(lengths, F.col(key)), seconds)
-    bucket = F.floor(F.unix_seconds(F.col(time)) / seconds)
-    return df.withColumn(BUCKET, bucket).filter(F.col(BUCKET).isNotNull())
+    bucket = F.coalesce(F.floor(F.unix_seconds(F.col(time)) / seconds), F.lit(0).cast("long"))
+    return df.withColumn(BUCKET, bucket)
 
 
 def _seconds_between(later, earlier) -> Column:
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 
 
-def _previous_bucket_last(events: DataFrame, key: str, time: str) -> DataFrame:
+def _previous_bucket_last(times: DataFrame, key: str, time: str) -> DataFrame:
     """Per (key, bucket): the last event time of the key's previous non-empty bucket."""
     per_user = Window.partitionBy(key).orderBy(BUCKET)
     return (
-        events.groupBy(key, BUCKET)
+        times.groupBy(key, BUCKET)
         .agg(F.max(time).alias("__last"))
         .select(key, BUCKET, F.lag("__last").over(per_user).alias(_PREV_LAST))
     )
 
 
+def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+    """Per (key, bucket): whether its first event starts a session, and sessions before it.
+
+    ``times`` holds only ``(key, bucket, time)``, so the sort it needs is narrow.
+    Exact repeats of a row never change where sessions start (a repeat is 0 s
+    after its twin), so the times may come from rows before deduplication.
+    """
+    in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
+    prev = F.lag(time).over(in_bucket)
+    inner = (prev.isNotNull() & (_seconds_between(F.col(time), prev) > gap_seconds)).cast("int")
+    per_user = Window.partitionBy(key).orderBy(BUCKET)
+    before = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        times.withColumn("__inner_flag", inner)
+        .groupBy(key, BUCKET)
+        .agg(
+            F.min(time).alias("__first"),
+            F.max(time).alias("__last"),
+            F.sum("__inner_flag").alias("__inner"),
+        )
+        .withColumn(_PREV_LAST, F.lag("__last").over(per_user))
+        .withColumn(
+            _FIRST_START,
+            (F.col(_PREV_LAST).isNull()
+             | (_seconds_between(F.col("__first"), F.col(_PREV_LAST)) > gap_seconds)).cast("int"),
+        )
+        .withColumn(
+            _OFFSET,
+            F.coalesce(F.sum(F.col("__inner") + F.col(_FIRST_START)).over(before), F.lit(0)),
+        )
+        .select(key, BUCKET, _FIRST_START, _OFFSET)
+    )
+
+
 def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
               gap_col: str = "gap_sec", bucket_seconds: int = 86400,
               hot: Mapping | None = None) -> DataFrame:
@@ -116,10 +150,10 @@ def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
     """
     base = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
     events = add_time_bucket(base, time, bucket_seconds, hot, key)
+    edges = _previous_bucket_last(events.select(key, BUCKET, time), key, time)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
-    events = events.withColumn(_PREV, F.lag(time).over(in_bucket))
-    edges = _previous_bucket_last(events, key, time)
-    out = events.join(edges, [key, BUCKET]).withColumn(
+    out = events.withColumn(_PREV, F.lag(time).over(in_bucket)).join(edges, [key, BUCKET])
+    out = out.withColumn(
         gap_col, _seconds_between(F.col(time), F.coalesce(F.col(_PREV), F.col(_PREV_LAST)))
     )
     return out.select(*[c for c in df.columns if c != BUCKET], gap_col)
@@ -128,7 +162,7 @@ def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
 def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
                gap_seconds: int = 1800, bucket_seconds: int = 86400,
                id_col: str = "session_id", keep_bucket: bool = False,
-               hot: Mapping | None = None) -> DataFrame:
+               hot: Mapping | None = None, times: DataFrame | None = None) -> DataFrame:
     """Number each key's sessions and add ``id_col`` = ``<key>_<n>``, n from 1.
 
     A session starts at the key's first event and at every event more than
@@ -140,10 +174,16 @@ def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
     If ``df`` already carries the bucket column and is partitioned by
     ``(key, bucket)`` — as silver arranges it, to deduplicate in the same
     shuffle — no further exchange of the event rows is planned.  ``hot`` gives
-    heavy keys their own bucket length (see ``plan_hot_buckets``).
+    heavy keys their own bucket length (see ``plan_hot_buckets``).  ``times``
+    may supply the bucketed rows the per-bucket summary is built from, such as
+    ``df`` before deduplication, so that branch reads the shared shuffle
+    without repeating the deduplication.
     """
     base = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
     events = add_time_bucket(base, time, bucket_seconds, hot, key)
+    summary_rows = events if times is None else times
+    summary = _bucket_summary(summary_rows.select(key, BUCKET, time), key, time, gap_seconds)
+
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag(time).over(in_bucket)
@@ -153,27 +193,6 @@ def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
          & (_seconds_between(F.col(time), F.col(_PREV)) > gap_seconds)).cast("int"),
     ).withColumn(_INNER_CUM, F.sum(_INNER_START).over(running))
 
-    per_user = Window.partitionBy(key).orderBy(BUCKET)
-    before = per_user.rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        events.groupBy(key, BUCKET)
-        .agg(
-            F.min(time).alias("__first"),
-            F.max(time).alias("__last"),
-            F.sum(_INNER_START).alias("__inner"),
-        )
-        .withColumn(_PREV_LAST, F.lag("__last").over(per_user))
-        .withColumn(
-            _FIRST_START,
-            (F.col(_PREV_LAST).isNull()
-             | (_seconds_between(F.col("__first"), F.col(_PREV_LAST)) > gap_seconds)).cast("int"),
-        )
-        .withColumn(
-            _OFFSET,
-            F.coalesce(F.sum(F.col("__inner") + F.col(_FIRST_START)).over(before), F.lit(0)),
-        )
-        .select(key, BUCKET, _FIRST_START, _OFFSET)
-    )
     number = F.col(_OFFSET) + F.col(_FIRST_START) + F.col(_INNER_CUM)
     out = events.join(summary, [key, BUCKET]).withColumn(
         id_col, F.concat_ws("_", F.col(key).cast("string"), number.cast("string"))

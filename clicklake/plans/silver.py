@@ -74,9 +74,11 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
     priced = apply_price_policy(kept, profile["policy"], profile["fill_value"], PRICE_COLUMN)
     filled = fill_text(priced, TEXT_FILL_COLUMNS, config.fill_value)
     bucketed = add_time_bucket(filled, "event_time", config.bucket_seconds, hot, "user_id")
-    unique = bucketed.repartition("user_id", BUCKET).dropDuplicates()
+    shuffled = bucketed.repartition("user_id", BUCKET)
+    unique = shuffled.dropDuplicates()
     sessions = sessionize(
-        unique, "user_id", "event_time", config.gap_seconds, config.bucket_seconds
+        unique, "user_id", "event_time", config.gap_seconds, config.bucket_seconds,
+        times=shuffled,
     )
     return stamp(sessions, "event_time", ingested_at).select(*SILVER_COLUMNS)
 

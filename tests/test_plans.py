@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -33,12 +34,17 @@ def test_no_python_udfs_anywhere(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_silver_shuffles_events_once_and_reuses_it(spark):
+def test_silver_reads_and_shuffles_whole_events_once(spark):
     plan = _static_plan(spark, lambda: refine(source(spark, data_dir("sf0.001"), "shop_events")))
-    lines = plan.splitlines()
-    shuffles = [ln for ln in lines if "REPARTITION_BY_COL" in ln and "ReusedExchange" not in ln]
-    assert len(shuffles) == 1
-    assert any("ReusedExchange" in ln and "REPARTITION_BY_COL" in ln for ln in lines)
+    lines = [re.sub(r"#\d+L?", "", ln) for ln in plan.splitlines()]
+    full_scan = ("FileScan parquet [event_time,event_type,product_id,category_id,category_code,"
+                 "brand,price,user_id,user_session]")
+    assert sum(full_scan in ln for ln in lines) == 1
+    wide = [i for i, ln in enumerate(lines)
+            if "Exchange hashpartitioning(user_id" in ln and "REPARTITION_BY_COL" in ln
+            and "user_session" in lines[i + 1]]
+    assert len(wide) == 1
+    assert not any("BroadcastNestedLoopJoin" in ln or "CartesianProduct" in ln for ln in lines)
 
 
 def test_performance_scans_once_with_pruned_columns(spark):
