@@ -80,6 +80,46 @@ def step_rates(df: DataFrame, stages: Sequence[str] = DEFAULT_STAGES,
     )
 
 
+def session_stages(df: DataFrame, stages: Sequence[str] = DEFAULT_STAGES,
+                   type_col: str = "event_type", session_col: str = "session_id") -> DataFrame:
+    """How many sessions reach each stage: ``(stage, position, sessions, share_pct)``.
+
+    A session reaches a stage when it holds at least one event of that type;
+    share_pct is its share of all sessions, half up to 2 decimals.  Unlike the
+    event-count funnel this follows sessions, so shares never exceed 100.  Two
+    aggregations: per session (partially aggregated before the shuffle, so a
+    very long session costs one row per task), then one global row.
+    """
+    flags = df.groupBy(session_col).agg(*[
+        F.max(F.when(F.col(type_col) == s, 1).otherwise(0)).alias(f"s{i}")
+        for i, s in enumerate(stages)
+    ])
+    totals = flags.agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(stages))],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(s).alias("stage"), F.lit(i).alias("position"),
+                 F.coalesce(F.col(f"s{i}"), F.lit(0)).cast("long").alias("sessions"))
+        for i, s in enumerate(stages)
+    ])
+    return totals.select("total", F.inline(rows)).select(
+        "stage", "position", "sessions",
+        half_up_ratio(F.col("sessions"), F.col("total"), 100, 2).alias("share_pct"),
+    )
+
+
+def daily_activity(df: DataFrame, time_col: str = "event_time", type_col: str = "event_type",
+                   user_col: str = "user_id", session_col: str = "session_id") -> DataFrame:
+    """Rows, distinct users and distinct sessions per day (session time zone) and event type."""
+    day = F.to_date(time_col).alias("event_date")
+    return df.groupBy(day, F.col(type_col).alias("event_type")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(user_col).alias("users"),
+        F.count_distinct(session_col).alias("sessions"),
+    )
+
+
 # --- dimension performance ------------------------------------------------------------
 
 

@@ -157,3 +157,39 @@ FROM (SELECT hour(event_time AT TIME ZONE 'UTC')::INTEGER AS hour, count(*) AS e
 ORDER BY events DESC, hour
 LIMIT 5
 """
+
+
+def session_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """How many refined sessions reach a view, a cart and a purchase, and their shares."""
+    return ops.session_stages(_refined(spark, root))
+
+
+SESSION_STAGES_SQL = f"""
+WITH flags AS (
+  SELECT session_id,
+         max(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS v,
+         max(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+  FROM refined_events GROUP BY session_id
+), t AS (SELECT count(*) AS total, sum(v) AS v, sum(c) AS c, sum(p) AS p FROM flags),
+s AS (
+  SELECT 'view' AS stage, 0 AS position, v AS sessions, total FROM t
+  UNION ALL SELECT 'cart', 1, c, total FROM t
+  UNION ALL SELECT 'purchase', 2, p, total FROM t
+)
+SELECT stage, position::INTEGER AS position, coalesce(sessions, 0)::BIGINT AS sessions,
+       {half_up('coalesce(sessions, 0)', 'total')} AS share_pct
+FROM s
+"""
+
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Refined events, distinct users and distinct sessions per UTC day and event type."""
+    return ops.daily_activity(_refined(spark, root))
+
+
+DAILY_ACTIVITY_SQL = """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, event_type, count(*) AS events,
+       count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
+FROM refined_events GROUP BY ALL
+"""

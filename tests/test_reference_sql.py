@@ -37,6 +37,8 @@ CASES = {
     "top_k_by_revenue": (analytics.top_k_by_revenue, analytics.TOP_BRANDS_SQL),
     "temporal_activity": (analytics.temporal_activity, analytics.ACTIVITY_BY_TIME_SQL),
     "peak_hours": (analytics.peak_hours, analytics.PEAK_HOURS_SQL),
+    "session_conversion": (analytics.session_conversion, analytics.SESSION_STAGES_SQL),
+    "daily_activity": (analytics.daily_activity, analytics.DAILY_ACTIVITY_SQL),
     "latest_per_key": (runs.latest_per_key, runs.LATEST_STEP_RUNS_SQL),
     "pivot_by_label": (runs.pivot_by_label, runs.STEP_DURATIONS_BY_LABEL_SQL),
     "relative_gain": (runs.relative_gain, runs.STEP_GAINS_SQL),
