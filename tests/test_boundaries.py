@@ -9,7 +9,6 @@ import math
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklake.operators import analytics, cleaning, compare, sessions
