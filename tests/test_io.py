@@ -118,3 +118,16 @@ def test_header_audit(spark):
     ], "file_name string, line_no long, line string")
     got = {r.file_name: (r.matches, r.data_lines) for r in audit_headers(lines).collect()}
     assert got == {"f1": (True, 1), "f2": (False, 1), "f3": (False, 0)}
+
+
+def test_raw_reader_without_broadcast_gives_the_same_rows(spark, tmp_path):
+    folder = _landing(tmp_path)
+    expected = sorted(map(repr, read_raw_csv(spark, folder).collect()))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = read_raw_csv(spark, folder)
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(repr, df.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
