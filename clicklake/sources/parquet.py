@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, path: str, date_partition: str | None = "eve
     return df
 
 
+def read_days(spark: SparkSession, path: str, first: str, last: str,
+              partition: str = "event_date") -> DataFrame:
+    """Read only the day folders from ``first`` to ``last`` (inclusive, ``yyyy-MM-dd``).
+
+    The condition is on the partition column, so Spark prunes the other day
+    folders before listing their files: the cost follows the days read, not
+    the size of the dataset.
+    """
+    return read_table(spark, path, partition).filter(
+        F.col(partition).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    )
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 mode: str = "overwrite") -> str:
     """Write ``df`` as Parquet at ``path`` and return the path.

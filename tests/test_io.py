@@ -131,3 +131,15 @@ def test_raw_reader_without_broadcast_gives_the_same_rows(spark, tmp_path):
         assert sorted(map(repr, df.collect())) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_day_range_read_prunes_partitions(spark, tmp_path):
+    from clicklake.sources.parquet import read_days
+
+    df = spark.createDataFrame([(i, f"2024-10-{d:02d}") for i, d in enumerate([1, 2, 2, 3, 5])],
+                               "v long, d string").withColumn("event_date", F.to_date("d"))
+    path = write_table(df, str(tmp_path / "days"), partition_by=["event_date"])
+    picked = read_days(spark, path, "2024-10-02", "2024-10-03")
+    assert sorted(r.v for r in picked.collect()) == [1, 2, 3]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan

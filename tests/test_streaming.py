@@ -84,3 +84,17 @@ def test_watermark_drops_rows_behind_closed_windows_in_append_mode(spark, tmp_pa
     rows = {r.window_start.strftime("%H:%M"): r.sales for r in spark.table("late_test").collect()}
     assert rows.get("10:00") == 1
     assert "13:00" not in rows or rows["13:00"] == 1
+
+
+def test_sales_job_resumes_from_its_checkpoint(spark, tmp_path):
+    from clicklake.plans.sales_stream import start_sales_stream
+
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "sales", "ckpt"))
+    rows = [_message(i, **_event(f"2024-10-01 10:{i:02d}:00 UTC", price=1.25)) for i in range(6)]
+    for part in (rows[:4], rows[4:]):
+        _land(spark, src, part)
+        start_sales_stream(spark, out, ckpt, fmt="parquet", source_path=src,
+                           available_now=True).awaitTermination()
+    got = {(r.window_start.strftime("%H:%M"), r.sales, r.revenue)
+           for r in spark.read.parquet(out).collect()}
+    assert got == {("09:30", 6, 7.5), ("10:00", 6, 7.5)}
