@@ -6,9 +6,10 @@ counts repeated rows, and rows that differ only by a missing versus ``unknown``
 brand merge in deduplication.
 
 Plan: the price policy and the heavy users come from one aggregation pass.
-The event rows are then shuffled once, by ``(user_id, time bucket)``: deduplication and
-the session windows both run on that partitioning, so no second exchange of
-the events is needed and a very active user is spread over many tasks.
+Whole event rows are then shuffled once, by ``(user_id, time bucket)``:
+deduplication and the session windows both run on that partitioning, and a
+very active user is spread over many tasks.  The per-bucket session summary
+shuffles only ``(user_id, bucket, event_time)``.
 """
 
 from __future__ import annotations
