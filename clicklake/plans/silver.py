@@ -96,6 +96,8 @@ def run_silver(spark: SparkSession, raw: DataFrame, silver: str,
     timer = StepTimer("refine_events", label)
     with timer.step("plan_refine"):
         events = refine(raw, config, ingested_at)
+    if config.rebalance_by_day:
+        events = events.hint("rebalance", "event_date")
     with timer.step("write_silver"):
         write_table(events, silver, partition_by=["event_date"])
     if run_log:

@@ -106,3 +106,23 @@ def test_heavy_key_plan_gives_short_buckets_to_busy_keys(spark):
     assert all(1 <= v < 20000 for v in plan.values())
     assert sorted(map(tuple, sessions.sessionize(df, hot=plan).collect())) == \
         sorted(map(tuple, sessions.sessionize(df).collect()))
+
+
+def test_rebalanced_silver_write_keeps_rows_and_writes_fewer_files(spark, tmp_path):
+    import os
+
+    from clicklake.config import RefineConfig
+    from clicklake.plans.silver import run_silver
+    from clicklake.sources.parquet import read_table
+
+    raw = source(spark, data_dir("sf0.001"), "shop_events")
+    counts = {}
+    for flag in (False, True):
+        out = str(tmp_path / f"silver_{flag}")
+        run_silver(spark, raw, out, RefineConfig(rebalance_by_day=flag),
+                   ingested_at="2024-11-02 00:00:00")
+        files = sum(f.endswith(".parquet") for _, _, fs in os.walk(out) for f in fs)
+        rows = sorted(map(repr, read_table(spark, out).collect()))
+        counts[flag] = (files, rows)
+    assert counts[True][1] == counts[False][1]
+    assert counts[True][0] <= counts[False][0]
