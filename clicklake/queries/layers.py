@@ -46,8 +46,28 @@ FROM ({SILVER_SHOP_EVENTS}) AS s
 """
 
 
+def _gold_rows_sql() -> str:
+    from clicklake.queries.analytics import (
+        ACTIVITY_BY_TIME_SQL,
+        CONVERSION_FUNNEL_SQL,
+        STACKED_PERFORMANCE_SQL,
+    )
+
+    return f"""
+SELECT 'gold_funnel' AS table_name, count(*) AS rows FROM ({CONVERSION_FUNNEL_SQL}) AS f
+UNION ALL
+SELECT 'gold_top_products', count(*) FROM ({STACKED_PERFORMANCE_SQL}) AS p
+UNION ALL
+SELECT 'gold_temporal', count(*) FROM ({ACTIVITY_BY_TIME_SQL}) AS t
+"""
+
+
 def gold_publish(spark: SparkSession, root: str) -> DataFrame:
     """Gold tables published from the refined events and registered in database ``gold``."""
     out = run_dir(spark, "gold_publish")
     silver = source(spark, root, "refined_events")
     return publish(spark, silver, f"{out}/gold", database_location=f"{out}/catalog")
+
+
+# Rows of each published gold table.
+GOLD_TABLE_ROWS_SQL = _gold_rows_sql()

@@ -10,6 +10,7 @@ from tests.conftest import data_dir, duck_for
 
 CASES = {
     "raw_to_funnel": (layers.raw_to_funnel, layers.RAW_FUNNEL_SQL),
+    "gold_publish": (layers.gold_publish, layers.GOLD_TABLE_ROWS_SQL),
     "parse_event_time": (cleaning.parse_event_time, cleaning.PARSED_EVENT_TIME_SQL),
     "cast_columns": (cleaning.cast_columns, cleaning.CAST_COLUMNS_SQL),
     "drop_null_keys": (cleaning.drop_null_keys, cleaning.REQUIRED_EVENTS_SQL),
@@ -68,3 +69,9 @@ def _duck(scale: str):
 def test_query_matches_reference_sql(spark, scale, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, data_dir(scale)), _duck(scale), sql)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_silver_equals_reference_sql_apart_from_run_time(spark, scale):
+    silver = layers.silver_refine(spark, data_dir(scale)).drop("ingestion_ts")
+    assert_same_rows(silver, _duck(scale), layers.SILVER_EVENTS_SQL)
