@@ -1,4 +1,6 @@
-"""Command line for the lake jobs: ``spark-submit clicklake/__main__.py JOB ...`` or ``python -m clicklake JOB ...``.
+"""Command line for the lake jobs, through spark-submit or ``python -m clicklake``.
+
+    spark-submit --py-files clicklake.zip clicklake/__main__.py JOB [options]
 
     python -m clicklake lake    --landing PATH --lake PATH [--label baseline]
     python -m clicklake bronze  --landing PATH --bronze PATH
