@@ -8,8 +8,7 @@ from clicklake.config import GoldConfig, RefineConfig
 from clicklake.operators.cleaning import row_counts
 from clicklake.plans.bronze import ingest, read_bronze
 from clicklake.plans.gold import publish
-from clicklake.plans.silver import run_silver
-from clicklake.sources.parquet import read_table
+from clicklake.plans.silver import read_silver, run_silver
 
 
 def lake_paths(lake_root: str) -> dict[str, str]:
@@ -36,11 +35,11 @@ def run(spark: SparkSession, landing: str, lake_root: str,
     ingest(spark, landing, paths["bronze"])
     run_silver(spark, read_bronze(spark, paths["bronze"]), paths["silver"], refine_config,
                run_log=paths["run_log"], label=label)
-    silver = read_table(spark, paths["silver"])
+    silver = read_silver(spark, paths["silver"])
     gold = publish(spark, silver, paths["gold"], gold_config,
                    database_location=paths["catalog"])
     layers = row_counts({
         "bronze_events": read_bronze(spark, paths["bronze"]),
-        "silver_events": read_table(spark, paths["silver"]),
+        "silver_events": read_silver(spark, paths["silver"]),
     })
     return layers.unionByName(gold)

@@ -41,9 +41,10 @@ from clicklake.schemas import (
     RAW_COLUMNS,
     REQUIRED_COLUMNS,
     SILVER_COLUMNS,
+    SILVER_STORED_SCHEMA,
     TEXT_FILL_COLUMNS,
 )
-from clicklake.sources.parquet import write_table
+from clicklake.sources.parquet import read_table, write_table
 
 
 def bind_by_position(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
@@ -84,6 +85,11 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
     return stamp(sessions, "event_time", ingested_at).select(*SILVER_COLUMNS)
 
 
+def read_silver(spark: SparkSession, silver: str) -> DataFrame:
+    """Silver events as written by ``run_silver``; an empty run reads as an empty table."""
+    return read_table(spark, silver, "event_date", SILVER_STORED_SCHEMA)
+
+
 def run_silver(spark: SparkSession, raw: DataFrame, silver: str,
                config: RefineConfig = RefineConfig(), run_log: str | None = None,
                label: str = "baseline", ingested_at: datetime | str | None = None) -> str:

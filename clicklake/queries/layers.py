@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.operators.analytics import funnel
 from clicklake.plans.gold import publish
-from clicklake.plans.silver import refine, run_silver
+from clicklake.plans.silver import read_silver, refine, run_silver
 from clicklake.queries import source
 from clicklake.queries.analytics import conversion_sql
 from clicklake.queries.sql import SILVER_SHOP_EVENTS
 from clicklake.schemas import SILVER_COLUMNS
-from clicklake.sources.parquet import read_table
 from clicklake.workspace import run_dir
 
 
@@ -36,7 +35,7 @@ def silver_refine(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "silver_refine")
     raw = source(spark, root, "shop_events")
     path = run_silver(spark, raw, f"{out}/silver/events", run_log=f"{out}/logs/run_log")
-    return read_table(spark, path).select(*SILVER_COLUMNS)
+    return read_silver(spark, path).select(*SILVER_COLUMNS)
 
 
 # Silver rows without the run time (ingestion_ts is the time of the run).

@@ -47,3 +47,14 @@ TYPED_EVENT_SCHEMA = T.StructType(
         T.StructField("user_session", T.StringType(), True),
     ]
 )
+
+# Silver as stored: the typed event, its session, the run time, then the day
+# (the partition column comes last when read back).
+SILVER_STORED_SCHEMA = T.StructType(
+    TYPED_EVENT_SCHEMA.fields
+    + [
+        T.StructField("session_id", T.StringType(), True),
+        T.StructField("ingestion_ts", T.TimestampType(), True),
+        T.StructField("event_date", T.DateType(), True),
+    ]
+)

@@ -6,14 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def read_table(spark: SparkSession, path: str, date_partition: str | None = "event_date") -> DataFrame:
+def read_table(spark: SparkSession, path: str, date_partition: str | None = "event_date",
+               schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet dataset; partition columns come back from the directory names.
 
-    A ``date_partition`` column, if present, is returned as a date.
+    A ``date_partition`` column, if present, is returned as a date.  With a
+    ``schema`` an empty dataset reads as an empty table instead of failing.
     """
-    df = spark.read.option("basePath", path).parquet(path)
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
     if date_partition and date_partition in df.columns:
         df = df.withColumn(date_partition, F.col(date_partition).cast("date"))
     return df

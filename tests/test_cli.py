@@ -56,3 +56,14 @@ def test_compare_job_prints_the_comparison(spark, tmp_path, capsys):
     assert main(["compare", "--run-log", log]) == 0
     out = capsys.readouterr().out
     assert "25.0" in out and "TOTAL" in out
+
+
+def test_lake_job_with_no_valid_rows_writes_empty_tables(spark, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    _write(f"{landing}/2024-10-03/c.csv", [HEADER, "not-a-date,view,1,9,a.b,acme,5.00,7,s1"])
+    lake = str(tmp_path / "lake")
+    assert main(["lake", "--landing", landing, "--lake", lake]) == 0
+    from clicklake.plans.silver import read_silver
+
+    assert read_silver(spark, f"{lake}/silver/events").count() == 0
+    assert "silver_events" in capsys.readouterr().out
