@@ -43,12 +43,14 @@ def heavy_keys_expr(key: str, k: int = 64, tracked: int = 4096) -> Column:
 
 
 def hot_bucket_seconds(heavy, first: datetime | None, last: datetime | None,
-                       hot_rows: int = 250_000, rows_per_bucket: int = 250_000) -> dict:
+                       hot_rows: int = 250_000, rows_per_bucket: int = 250_000,
+                       default_seconds: int = 86400) -> dict:
     """Bucket length per heavy key: about ``rows_per_bucket`` rows per bucket.
 
     ``heavy`` is the result of ``heavy_keys_expr``: ``(item, count)`` pairs.
-    Only keys with more than ``hot_rows`` rows get their own length; a key
-    with all its rows in one second cannot be split further and gets 1 s.
+    Only keys with more than ``hot_rows`` rows whose spread-out length would be
+    shorter than ``default_seconds`` get their own length; a key with all its
+    rows in one second cannot be split further and gets 1 s.
     """
     if not heavy or first is None or last is None:
         return {}
@@ -57,19 +59,21 @@ def hot_bucket_seconds(heavy, first: datetime | None, last: datetime | None,
     for entry in heavy:
         item, count = entry[0], entry[1]
         if item is not None and count and count > hot_rows:
-            plan[item] = max(1, int(span * rows_per_bucket // count))
+            seconds = max(1, int(span * rows_per_bucket // count))
+            if seconds < default_seconds:
+                plan[item] = seconds
     return plan
 
 
 def plan_hot_buckets(df: DataFrame, key: str = "user_id", time: str = "event_time",
                      hot_rows: int = 250_000, rows_per_bucket: int = 250_000, k: int = 64,
-                     tracked: int = 4096) -> dict:
+                     tracked: int = 4096, default_seconds: int = 86400) -> dict:
     """Run one aggregation over ``df`` and return ``{key: bucket_seconds}`` for heavy keys.
 
     At most ``k`` pairs come back to the driver.
     """
     row = df.agg(heavy_keys_expr(key, k, tracked).alias("heavy"), F.min(time), F.max(time)).first()
-    return hot_bucket_seconds(row[0], row[1], row[2], hot_rows, rows_per_bucket)
+    return hot_bucket_seconds(row[0], row[1], row[2], hot_rows, rows_per_bucket, default_seconds)
 
 
 def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = 86400,

@@ -72,7 +72,7 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
         },
     )
     hot = hot_bucket_seconds(profile["heavy"], profile["first_time"], profile["last_time"],
-                             config.hot_user_rows, config.rows_per_bucket)
+                             config.hot_user_rows, config.rows_per_bucket, config.bucket_seconds)
     priced = apply_price_policy(kept, profile["policy"], profile["fill_value"], PRICE_COLUMN)
     filled = fill_text(priced, TEXT_FILL_COLUMNS, config.fill_value)
     bucketed = add_time_bucket(filled, "event_time", config.bucket_seconds, hot, "user_id")

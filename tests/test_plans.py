@@ -126,3 +126,12 @@ def test_rebalanced_silver_write_keeps_rows_and_writes_fewer_files(spark, tmp_pa
         counts[flag] = (files, rows)
     assert counts[True][1] == counts[False][1]
     assert counts[True][0] <= counts[False][0]
+
+
+def test_heavy_keys_never_get_longer_buckets_than_the_default():
+    first, last = datetime(2024, 10, 1), datetime(2024, 10, 31)
+    heavy = [(1, 10_000_000), (2, 1_000_000), (3, 100)]
+    plan = sessions.hot_bucket_seconds(heavy, first, last, hot_rows=500_000,
+                                       rows_per_bucket=250_000, default_seconds=86400)
+    assert set(plan) == {1}
+    assert plan[1] < 86400
