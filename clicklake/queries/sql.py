@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries (DuckDB dialect)."""
+"""SQL building blocks shared by the DuckDB versions of the queries."""
 
 
 def _clean(col: str) -> str:

@@ -1,4 +1,4 @@
-"""The reference project's own unit cases, run against the real operators."""
+"""Unit cases for sessions, text fill, deduplication, quality checks and funnel rates (made-up rows)."""
 
 from __future__ import annotations
 
