@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from clicklake.functions import half_up_ratio, money_total
 
+# Event types that carry revenue and interest, and the funnel order.
 PURCHASE, VIEW = "purchase", "view"
 DEFAULT_STAGES = ("view", "cart", "purchase")
+# Performance labels and the event columns they group by.
 DEFAULT_DIMENSIONS = {"product": "product_id", "brand": "brand", "category": "category_code"}
 
 

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Silver columns that must always be filled.
 NOT_NULL_COLUMNS = ("event_time", "event_type", "user_id", "session_id")
+# The event types the shop emits, and the funnel order they follow.
 ACCEPTED_TYPES = ("view", "cart", "purchase")
 FUNNEL_STAGES = ("view", "cart", "purchase")
 
