@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clicklake.plans.runlog import StepTimer
 from clicklake.schemas import RAW_COLUMNS
 from clicklake.sources.csv import read_csv, read_raw_csv, write_csv
 
 
-def ingest(spark: SparkSession, landing: str, bronze: str) -> int:
+def ingest(spark: SparkSession, landing: str, bronze: str, run_log: str | None = None,
+           label: str = "baseline") -> int:
     """Copy the landing CSV files into ``bronze`` as headed text CSV; return the row count.
 
     Each landing file is read by its own header names, so files with
     reordered columns land in the standard column order.  Nothing is trimmed
     or typed.  The previous bronze copy is replaced.  The row count is observed
-    while writing, without a second pass.
+    while writing, without a second pass.  With ``run_log``, step durations are
+    appended under the job name ``ingest_raw``.
     """
-    rows = read_raw_csv(spark, landing, RAW_COLUMNS)
+    timer = StepTimer("ingest_raw", label)
+    with timer.step("read_raw"):
+        rows = read_raw_csv(spark, landing, RAW_COLUMNS)
     seen = Observation("bronze_rows")
-    write_csv(rows.observe(seen, F.count(F.lit(1)).alias("rows")), bronze)
+    with timer.step("write_bronze"):
+        write_csv(rows.observe(seen, F.count(F.lit(1)).alias("rows")), bronze)
+    if run_log:
+        timer.append_to(spark, run_log)
     return int(seen.get["rows"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklake.config import GoldConfig
 from clicklake.operators.analytics import funnel, performance, temporal_activity
 from clicklake.operators.cleaning import row_counts
+from clicklake.plans.runlog import StepTimer
 from clicklake.sources.catalog import register_tables
 from clicklake.sources.parquet import read_table, write_table
 
@@ -28,18 +29,25 @@ def gold_frames(silver: DataFrame, config: GoldConfig = GoldConfig()) -> dict[st
 
 def publish(spark: SparkSession, silver: DataFrame, gold_root: str,
             config: GoldConfig = GoldConfig(), register: bool = True,
-            database_location: str | None = None) -> DataFrame:
+            database_location: str | None = None, run_log: str | None = None,
+            label: str = "baseline") -> DataFrame:
     """Write the gold tables under ``gold_root`` and register them; return row counts.
 
     Each table replaces its earlier output.  With ``register``, each becomes
     an external table of ``config.database`` (created if missing), replacing an
     existing definition.  The result has one row ``(table_name, rows)`` per
     table, counted from what was written.  A failed write or registration
-    raises.
+    raises.  With ``run_log``, step durations are appended under the job name
+    ``publish_gold``.
     """
+    timer = StepTimer("publish_gold", label)
     paths = {}
     for name, frame in gold_frames(silver, config).items():
-        paths[name] = write_table(frame, f"{gold_root}/{name}")
+        with timer.step(f"write_{name}"):
+            paths[name] = write_table(frame, f"{gold_root}/{name}")
     if register:
-        register_tables(spark, config.database, paths, location=database_location)
+        with timer.step("register_tables"):
+            register_tables(spark, config.database, paths, location=database_location)
+    if run_log:
+        timer.append_to(spark, run_log)
     return row_counts({name: read_table(spark, path) for name, path in paths.items()})

@@ -29,15 +29,16 @@ def run(spark: SparkSession, landing: str, lake_root: str,
 
     Each layer is written in full, replacing the last run, and read back from
     storage by the next, so a failed layer stops the job before later layers
-    are written.  Returns ``(table_name, rows)`` for every written table.
+    are written.  Every layer appends its step durations to the run log under
+    ``lake_root``.  Returns ``(table_name, rows)`` for every written table.
     """
     paths = lake_paths(lake_root)
-    ingest(spark, landing, paths["bronze"])
+    ingest(spark, landing, paths["bronze"], run_log=paths["run_log"], label=label)
     run_silver(spark, read_bronze(spark, paths["bronze"]), paths["silver"], refine_config,
                run_log=paths["run_log"], label=label)
     silver = read_silver(spark, paths["silver"])
     gold = publish(spark, silver, paths["gold"], gold_config,
-                   database_location=paths["catalog"])
+                   database_location=paths["catalog"], run_log=paths["run_log"], label=label)
     layers = row_counts({
         "bronze_events": read_bronze(spark, paths["bronze"]),
         "silver_events": read_silver(spark, paths["silver"]),

@@ -44,6 +44,11 @@ def test_lake_job_end_to_end(spark, tmp_path, capsys):
     funnel = {r.event_type: r.conversion_rate_pct
               for r in read_table(spark, f"{lake}/gold/gold_funnel").collect()}
     assert funnel == {"view": 100.0, "cart": 50.0, "purchase": 50.0}
+    from clicklake.plans.runs import read_run_log
+
+    log = read_run_log(spark, f"{lake}/logs/run_log").collect()
+    assert {r.job for r in log} == {"ingest_raw", "refine_events", "publish_gold"}
+    assert {r.job for r in log if r.step == "TOTAL"} == {"ingest_raw", "refine_events", "publish_gold"}
 
 
 def test_compare_job_prints_the_comparison(spark, tmp_path, capsys):
