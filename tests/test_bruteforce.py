@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklake.functions import half_up_ratio, money_total
 from clicklake.operators import sessions
@@ -105,3 +106,90 @@ def test_money_total_is_exact_and_nan_aware(spark):
         assert Decimal(str(got[g])) == want.quantize(Decimal("0.01"))
     assert got[99] != got[99]
     assert got[98] is None
+
+
+def _py_long(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    body = t[1:] if t[:1] in "+-" else t
+    if not body or not body.isascii() or not body.isdigit():
+        return None
+    v = int(t)
+    return v if -(2**63) <= v < 2**63 else None
+
+
+def _py_double(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def _py_time(text):
+    """The written rule: trimmed, one ' UTC' dropped, exact shape, a real proleptic second."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if t.endswith(" UTC"):
+        t = t[:-4]
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})", t)
+    if not m:
+        return None
+    y, mo, d, h, mi, sec = map(int, m.groups())
+    leap = y % 4 == 0 and (y % 100 != 0 or y % 400 == 0)
+    days = [31, 29 if leap else 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+    if not (1 <= mo <= 12 and 1 <= d <= days[mo - 1] and h < 24 and mi < 60 and sec < 60):
+        return None
+    return t
+
+
+def _random_number_texts(rng, n):
+    parts = ["0", "7", "12", "007", "1234567", "9223372036854775807", "9223372036854775808",
+             "-", "+", ".", ".5", "e", "E3", "e-2", ",50", " ", "  ", "NaN", "Infinity", "1e999",
+             "n/a", "x", "٣"]
+    return [None] + ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 4)))
+                     for _ in range(n)]
+
+
+def _random_time_texts(rng, n):
+    out = [None, "", " UTC"]
+    for _ in range(n):
+        y, mo, d = rng.choice([2024, 2023, 1999, 0]), rng.randrange(0, 14), rng.randrange(0, 33)
+        h, mi, s = rng.randrange(0, 26), rng.randrange(0, 61), rng.randrange(0, 62)
+        body = f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}"
+        body = rng.choice([body, body.replace(" ", "T") + "Z", body + ".5", body[:-1]])
+        out.append(rng.choice(["", " "]) + body + rng.choice(["", " UTC", " CET", " UTC UTC"])
+                   + rng.choice(["", " "]))
+    return out
+
+
+def test_number_parsing_matches_the_written_rules(spark):
+    from clicklake.functions import to_double, to_long
+
+    rng = random.Random(5)
+    texts = _random_number_texts(rng, 3000)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for t, got_long, got_double in df.select("t", to_long("t"), to_double("t")).collect():
+        assert got_long == _py_long(t), t
+        assert got_double == _py_double(t), t
+
+
+def test_time_parsing_matches_the_written_rule(spark):
+    from clicklake.functions import parse_utc_time
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rng = random.Random(9)
+    texts = _random_time_texts(rng, 3000)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", F.date_format(parse_utc_time("t"), "yyyy-MM-dd HH:mm:ss").alias("p")).collect()
+    for t, got in rows:
+        assert got == _py_time(t), t
