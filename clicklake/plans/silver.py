@@ -5,7 +5,8 @@ fill unknown text, deduplicate, sessionize, stamp.  The price policy therefore
 counts repeated rows, and rows that differ only by a missing versus ``unknown``
 brand merge in deduplication.
 
-Plan: the price policy and the heavy users come from one aggregation pass.
+Plan: the price policy and the heavy users come from one aggregation pass
+(the typed rows can be kept between that pass and the main one).
 Whole event rows are then shuffled once, by ``(user_id, time bucket)``:
 deduplication and the session windows both run on that partitioning, and a
 very active user is spread over many tasks.  The per-bucket session summary
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +55,22 @@ def bind_by_position(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 
 
 def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
-           ingested_at: datetime | str | None = None) -> DataFrame:
+           ingested_at: datetime | str | None = None,
+           held: list[DataFrame] | None = None) -> DataFrame:
     """Raw text events (nine columns, in order) to silver events.
 
     One profiling aggregation runs first and returns a single row to the
     driver: the missing-price policy and, from a bounded heavy-hitter sketch,
     the users active enough to need shorter session buckets.  Everything after
-    it is a lazy plan.
+    it is a lazy plan.  When ``held`` is given and ``config.persist_typed`` is
+    set, the typed rows are persisted for both passes and added to ``held``;
+    the caller unpersists them once the result is written.
     """
     typed = type_events(bind_by_position(raw), config.time_format, config.time_suffix)
     kept = require(typed, REQUIRED_COLUMNS)
+    if held is not None and config.persist_typed:
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(kept)
     profile = profile_row(
         kept, PRICE_COLUMN, config.null_threshold, config.rel_error,
         extra={
@@ -100,12 +108,17 @@ def run_silver(spark: SparkSession, raw: DataFrame, silver: str,
     Returns the silver path.
     """
     timer = StepTimer("refine_events", label)
-    with timer.step("plan_refine"):
-        events = refine(raw, config, ingested_at)
-    if config.rebalance_by_day:
-        events = events.hint("rebalance", "event_date")
-    with timer.step("write_silver"):
-        write_table(events, silver, partition_by=["event_date"])
+    held: list[DataFrame] = []
+    try:
+        with timer.step("profile_and_plan"):
+            events = refine(raw, config, ingested_at, held)
+        if config.rebalance_by_day:
+            events = events.hint("rebalance", "event_date")
+        with timer.step("write_silver"):
+            write_table(events, silver, partition_by=["event_date"])
+    finally:
+        for frame in held:
+            frame.unpersist()
     if run_log:
         timer.append_to(spark, run_log)
     return silver
