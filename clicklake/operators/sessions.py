@@ -9,8 +9,8 @@ per-bucket summary (one row per active user-bucket), so the event rows are
 shuffled once, by ``(user, bucket)``, and a hot user spreads over as many tasks
 as it has active buckets.  The result is the same whatever the bucket length.
 
-Bucket lengths can differ by user: ordinary users get one coarse bucket (a day
-by default), which keeps the summary small, while the heavy hitters found by a
+Bucket lengths can differ by user: ordinary users get coarse buckets (a day by
+default), which keeps the summary small, while the heavy hitters found by a
 bounded ``approx_top_k`` sketch get buckets sized to hold about
 ``rows_per_bucket`` rows each.
 """
@@ -50,7 +50,10 @@ def hot_bucket_seconds(heavy, first: datetime | None, last: datetime | None,
     ``heavy`` is the result of ``heavy_keys_expr``: ``(item, count)`` pairs.
     Only keys with more than ``hot_rows`` rows whose spread-out length would be
     shorter than ``default_seconds`` get their own length; a key with all its
-    rows in one second cannot be split further and gets 1 s.
+    rows in one second cannot be split further and gets 1 s.  The length
+    assumes the key's rows spread over the whole span from ``first`` to
+    ``last``; a key active in a shorter window gets proportionally fuller
+    buckets, still split by time.
     """
     if not heavy or first is None or last is None:
         return {}
