@@ -18,7 +18,6 @@ bounded ``approx_top_k`` sketch get buckets sized to hold about
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,41 +41,48 @@ def heavy_keys_expr(key: str, k: int = 64, tracked: int = 4096) -> Column:
     return F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(tracked)})")
 
 
-def hot_bucket_seconds(heavy, first: datetime | None, last: datetime | None,
+def hot_bucket_seconds(df: DataFrame, heavy, key: str = "user_id", time: str = "event_time",
                        hot_rows: int = 250_000, rows_per_bucket: int = 250_000,
                        default_seconds: int = 86400) -> dict:
     """Bucket length per heavy key: about ``rows_per_bucket`` rows per bucket.
 
     ``heavy`` is the result of ``heavy_keys_expr``: ``(item, count)`` pairs.
-    Only keys with more than ``hot_rows`` rows whose spread-out length would be
-    shorter than ``default_seconds`` get their own length; a key with all its
-    rows in one second cannot be split further and gets 1 s.  The length
-    assumes the key's rows spread over the whole span from ``first`` to
-    ``last``; a key active in a shorter window gets proportionally fuller
-    buckets, still split by time.
+    Keys whose estimated count exceeds ``hot_rows`` are measured exactly by one
+    aggregation over ``df`` restricted to them (at most one row per key comes
+    back): each gets ``own span x rows_per_bucket / rows`` seconds when that is
+    shorter than ``default_seconds``.  A key with all its rows in one second
+    cannot be split further and gets 1 s.  No candidates, no pass.
     """
-    if not heavy or first is None or last is None:
+    candidates = [e[0] for e in (heavy or []) if e[0] is not None and e[1] and e[1] > hot_rows]
+    if not candidates:
         return {}
-    span = max(1.0, (last - first).total_seconds() + 1.0)
+    measured = (
+        df.filter(F.col(key).isin(candidates))
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("first"), F.max(time).alias("last"))
+        .collect()
+    )
     plan = {}
-    for entry in heavy:
-        item, count = entry[0], entry[1]
-        if item is not None and count and count > hot_rows:
-            seconds = max(1, int(span * rows_per_bucket // count))
-            if seconds < default_seconds:
-                plan[item] = seconds
+    for row in measured:
+        if row["n"] <= hot_rows or row["first"] is None:
+            continue
+        span = (row["last"] - row["first"]).total_seconds() + 1.0
+        seconds = max(1, int(span * rows_per_bucket // row["n"]))
+        if seconds < default_seconds:
+            plan[row[key]] = seconds
     return plan
 
 
 def plan_hot_buckets(df: DataFrame, key: str = "user_id", time: str = "event_time",
                      hot_rows: int = 250_000, rows_per_bucket: int = 250_000, k: int = 64,
                      tracked: int = 4096, default_seconds: int = 86400) -> dict:
-    """Run one aggregation over ``df`` and return ``{key: bucket_seconds}`` for heavy keys.
+    """Return ``{key: bucket_seconds}`` for heavy keys of ``df``.
 
-    At most ``k`` pairs come back to the driver.
+    One sketch aggregation finds at most ``k`` candidates; only if some exist
+    does a second aggregation measure them (see ``hot_bucket_seconds``).
     """
-    row = df.agg(heavy_keys_expr(key, k, tracked).alias("heavy"), F.min(time), F.max(time)).first()
-    return hot_bucket_seconds(row[0], row[1], row[2], hot_rows, rows_per_bucket, default_seconds)
+    heavy = df.agg(heavy_keys_expr(key, k, tracked).alias("heavy")).first()[0]
+    return hot_bucket_seconds(df, heavy, key, time, hot_rows, rows_per_bucket, default_seconds)
 
 
 def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = 86400,

@@ -19,7 +19,6 @@ from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicklake.config import RefineConfig
 from clicklake.operators.cleaning import (
@@ -61,8 +60,9 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
 
     One profiling aggregation runs first and returns a single row to the
     driver: the missing-price policy and, from a bounded heavy-hitter sketch,
-    the users active enough to need shorter session buckets.  Everything after
-    it is a lazy plan.  When ``held`` is given and ``config.persist_typed`` is
+    the users that may need shorter session buckets (measured by a second,
+    small aggregation only if there are any).  Everything after it is a lazy
+    plan.  When ``held`` is given and ``config.persist_typed`` is
     set, the typed rows are persisted for both passes and added to ``held``;
     the caller unpersists them once the result is written.
     """
@@ -73,13 +73,9 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
         held.append(kept)
     profile = profile_row(
         kept, PRICE_COLUMN, config.null_threshold, config.rel_error,
-        extra={
-            "heavy": heavy_keys_expr("user_id", config.hot_users_tracked),
-            "first_time": F.min("event_time"),
-            "last_time": F.max("event_time"),
-        },
+        extra={"heavy": heavy_keys_expr("user_id", config.hot_users_tracked)},
     )
-    hot = hot_bucket_seconds(profile["heavy"], profile["first_time"], profile["last_time"],
+    hot = hot_bucket_seconds(kept, profile["heavy"], "user_id", "event_time",
                              config.hot_user_rows, config.rows_per_bucket, config.bucket_seconds)
     priced = apply_price_policy(kept, profile["policy"], profile["fill_value"], PRICE_COLUMN)
     filled = fill_text(priced, TEXT_FILL_COLUMNS, config.fill_value)

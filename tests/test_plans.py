@@ -128,10 +128,15 @@ def test_rebalanced_silver_write_keeps_rows_and_writes_fewer_files(spark, tmp_pa
     assert counts[True][0] <= counts[False][0]
 
 
-def test_heavy_keys_never_get_longer_buckets_than_the_default():
-    first, last = datetime(2024, 10, 1), datetime(2024, 10, 31)
-    heavy = [(1, 10_000_000), (2, 1_000_000), (3, 100)]
-    plan = sessions.hot_bucket_seconds(heavy, first, last, hot_rows=500_000,
-                                       rows_per_bucket=250_000, default_seconds=86400)
+def test_heavy_keys_get_short_buckets_from_their_own_span(spark):
+    base = datetime(2024, 10, 1)
+    rows = [(1, base + timedelta(seconds=i)) for i in range(400)]          # busy for minutes
+    rows += [(2, base + timedelta(days=i % 30, seconds=i)) for i in range(300)]  # spread out
+    rows += [(3, base)] * 5
+    df = spark.createDataFrame(rows, "user_id long, event_time timestamp")
+    heavy = [(1, 400), (2, 300), (3, 5)]
+    plan = sessions.hot_bucket_seconds(df, heavy, hot_rows=100, rows_per_bucket=50,
+                                       default_seconds=86400)
     assert set(plan) == {1}
-    assert plan[1] < 86400
+    assert plan[1] == 400 * 50 // 400
+    assert sessions.hot_bucket_seconds(df, [(3, 5)], hot_rows=100) == {}
