@@ -77,9 +77,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"silver_events\t{args.silver}")
     elif args.job == "gold":
         from clicklake.plans.gold import publish
-        from clicklake.sources.parquet import read_table
+        from clicklake.plans.silver import read_silver
 
-        publish(spark, read_table(spark, args.silver), args.gold,
+        publish(spark, read_silver(spark, args.silver), args.gold,
                 register=not args.no_register).show(truncate=False)
     elif args.job == "compare":
         from clicklake.plans.runs import compare, read_run_log
