@@ -72,3 +72,20 @@ def test_lake_job_with_no_valid_rows_writes_empty_tables(spark, tmp_path, capsys
 
     assert read_silver(spark, f"{lake}/silver/events").count() == 0
     assert "silver_events" in capsys.readouterr().out
+
+
+def test_layer_commands_one_by_one(spark, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    _write(f"{landing}/2024-10-05/d.csv", [
+        HEADER,
+        "2024-10-05 08:00:00 UTC,view,3,9,a.b,acme,2.00,9,s9",
+        "2024-10-05 08:10:00 UTC,purchase,3,9,a.b,acme,2.00,9,s9",
+    ])
+    bronze, silver, gold = (str(tmp_path / n) for n in ("bronze", "silver", "gold"))
+    assert main(["bronze", "--landing", landing, "--bronze", bronze]) == 0
+    assert "bronze_events\t2" in capsys.readouterr().out
+    assert main(["silver", "--bronze", bronze, "--silver", silver,
+                 "--run-log", str(tmp_path / "log")]) == 0
+    assert main(["gold", "--silver", silver, "--gold", gold, "--no-register"]) == 0
+    out = capsys.readouterr().out
+    assert "gold_funnel" in out and "gold_top_products" in out
