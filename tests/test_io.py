@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -13,6 +15,14 @@ from clicklake.sources.csv import append_csv, read_csv, read_raw_csv, write_csv
 from clicklake.sources.parquet import partition_counts, read_table, write_table
 
 HEADER = ",".join(RAW_COLUMNS)
+
+
+def _plan(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 SWAPPED = HEADER.replace("category_code,brand", "brand,category_code")
 
 
@@ -127,7 +137,7 @@ def test_raw_reader_without_broadcast_gives_the_same_rows(spark, tmp_path):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = read_raw_csv(spark, folder)
-        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in _plan(df)
         assert sorted(map(repr, df.collect())) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
@@ -141,5 +151,4 @@ def test_day_range_read_prunes_partitions(spark, tmp_path):
     path = write_table(df, str(tmp_path / "days"), partition_by=["event_date"])
     picked = read_days(spark, path, "2024-10-02", "2024-10-03")
     assert sorted(r.v for r in picked.collect()) == [1, 2, 3]
-    plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(picked)
