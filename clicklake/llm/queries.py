@@ -9,10 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklake.llm import simhash
+from clicklake.llm import decontaminate, near_dedup, simhash
 from clicklake.queries import source
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash, its likeness to an edited copy and to the next document, and near ones."""
     return simhash.fingerprint_report(spark, source(spark, root, "documents"), "doc_id", "text")
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each document and benchmark item whose texts overlap, replaced words included."""
+    return decontaminate.find_overlaps(
+        spark, source(spark, root, "documents"), source(spark, root, "benchmark")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with the smallest id of its group of near copies."""
+    return near_dedup.near_duplicates(spark, source(spark, root, "documents"))
