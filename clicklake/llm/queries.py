@@ -8,8 +8,9 @@ whole tables and whole texts, and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicklake.llm import decontaminate, near_dedup, simhash
+from clicklake.llm import decontaminate, language, near_dedup, personal_data, quality, simhash
 from clicklake.queries import source
 
 
@@ -28,3 +29,36 @@ def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document with the smallest id of its group of near copies."""
     return near_dedup.near_duplicates(spark, source(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents; the rest is held out."""
+    documents = source(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = language.train(documents.filter(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found")
+    ).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score",
+        "found.similarity", "found.rejected",
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score, learned from two thirds of the documents; the rest is held out."""
+    documents = source(spark, root, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    labels = source(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(documents.filter(~held_out), labels)
+    scored = documents.select(
+        "doc_id", held_out.alias("held_out"), quality.score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what the rules find, and all spans."""
+    documents = source(spark, root, "documents").select("doc_id", "text")
+    field = personal_data.train(documents)
+    found = documents.select("doc_id", personal_data.detect(F.col("text"), field).alias("found"))
+    return found.select("doc_id", "found.*").drop("redacted")

@@ -48,11 +48,17 @@ def chunks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
         yield start, run
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where each word of the bytes ``data`` begins."""
+    space = _SPACE[data]
+    return np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and the first word of each text (plus the end)."""
     data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
     space = _SPACE[data]
-    begins = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+    begins = word_starts(data)
     ends = np.flatnonzero(space & np.concatenate(([False], ~space[:-1])))
     powers = np.empty(len(data), dtype=np.uint64)
     powers[0] = 1
