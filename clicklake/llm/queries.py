@@ -7,10 +7,22 @@ whole tables and whole texts, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm import decontaminate, language, near_dedup, personal_data, quality, simhash
+from clicklake.llm import (
+    decontaminate,
+    language,
+    near_dedup,
+    page_text,
+    personal_data,
+    quality,
+    segmentations,
+    simhash,
+    web_archive,
+)
 from clicklake.queries import source
 
 
@@ -62,3 +74,25 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     field = personal_data.train(documents)
     found = documents.select("doc_id", personal_data.detect(F.col("text"), field).alias("found"))
     return found.select("doc_id", "found.*").drop("redacted")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's WARC record, written to ZIP archives and read back by byte ranges."""
+    return web_archive.archive_and_read(spark, source(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def sampled_segmentations(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Two distinct sampled SentencePiece segmentations of each document.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentations.segmentations(source(spark, root, "documents"), "doc_id", "text", model_file)
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts and other page furniture."""
+    return page_text.main_text(source(spark, root, "pages"))
