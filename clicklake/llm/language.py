@@ -27,7 +27,7 @@ CENTROIDS = 4
 SAMPLE = 2_000
 UNKNOWN = "und"
 #: Below this share of the lowest similarity usual for its length, a text is rejected.
-REJECT_SHARE = 0.5
+REJECT_SHARE = 0.25
 _TEXTS, _CHARS = 256, 1 << 20  # texts and characters whose vectors are made at once
 _SHARPNESS = 20.0  # how fast the score follows a lead in similarity
 _LENGTHS = 40  # classes of text length, by powers of two

@@ -4,7 +4,8 @@ Every document gets ``BANDS * ROWS`` samples of its weighted shingles.  Two
 documents draw the same sample with a probability equal to their weighted
 Jaccard similarity, so similar ones agree in all rows of some band and meet in
 that band's bucket.  Documents of a bucket are compared with its leader, the one
-with the smallest id, by their exact weighted similarity; those that the leader
+that meets most others (often the original of its copies), by their exact
+weighted similarity; those that the leader
 doesn't bind go on to later rounds with leaders of their own, until no pair is
 left that could still bind two groups.  Equal texts are put together beforehand,
 so a group of copies costs one comparison, not one per pair.
@@ -16,62 +17,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake.llm import shingles as sh
 from clicklake.llm.components import components
 from clicklake.llm.storage import with_keys, written
+from clicklake.llm.tally import tally
 
 BANDS, ROWS = 12, 4
 MIN_SIMILARITY = 0.8
 #: The unbound rest of a bucket is compared pair by pair if it has so few members, else with a new leader.
-SMALL_REST = 40
+SMALL_REST = 2_000
+#: Pairs of such a rest are compared only if so many of their samples agree (expected at 0.8: 38 of 48).
+MIN_AGREEING = 30
 _DRAWS = 1 << 16  # random draws are looked up by 16 bits of a shingle's hash
-_PARTS = 64  # rows in which a task hands over its frequency table
 
 
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """How many of all texts hold a shingle of each hash bucket, and the number of texts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, rows = np.zeros(sh.BUCKETS, np.int64), 0
-        for batch in batches:
-            rows += len(batch)
-            for _, run in sh.chunks(batch["text"].tolist()):
-                _, shingle, _, _ = sh.shingles(run)
-                found += np.bincount(sh.bucket(shingle), minlength=sh.BUCKETS)
-        if rows:
-            yield _as_rows(found, rows)
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[int, np.ndarray] = {}
-        rows: dict[int, int] = {}
-        for batch in batches:
-            for part, counts, n in batch.itertuples(index=False):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
-                rows[part] = rows.get(part, 0) + n
-        if total:
-            yield pd.DataFrame({
-                "part": list(total), "counts": [x.tobytes() for x in total.values()],
-                "documents": list(rows.values()),
-            })
-
-    schema = "part int, counts binary, documents long"
-    by_task = texts.select("text").mapInPandas(count, schema)
-    table = by_task.repartition(_PARTS, "part").mapInPandas(add, schema).collect()
-    found = np.zeros((_PARTS, sh.BUCKETS // _PARTS), np.int64)
-    for row in table:
-        found[row.part] += np.frombuffer(row.counts, np.int64)
-    return found.ravel(), max((row.documents for row in table), default=0)
-
-
-def _as_rows(found: np.ndarray, documents: int) -> pd.DataFrame:
-    return pd.DataFrame({
-        "part": np.arange(_PARTS, dtype=np.int32),
-        "counts": [x.tobytes() for x in found.reshape(_PARTS, -1)],
-        "documents": documents,
-    })
+    def count(batch: pd.DataFrame) -> np.ndarray:
+        found = np.zeros(sh.BUCKETS + 1, np.int64)
+        found[-1] = len(batch)
+        for _, run in sh.chunks(batch["text"].tolist()):
+            found[:-1] += np.bincount(sh.bucket(sh.shingles(run)[1]), minlength=sh.BUCKETS)
+        return found
+
+    found = tally(texts.select("text"), count, sh.BUCKETS + 1)
+    return found[:-1], int(found[-1])
 
 
 class Sampler:
@@ -106,7 +80,10 @@ class Sampler:
 
 
 def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``doc_id`` of each text with ``content``, equal for equal words, and its ``bands``."""
+    """``doc_id`` of each text with ``content``, equal for equal words, and its ``bands``.
+
+    ``sketch`` holds eight bits of each sample, ``total`` the sum of the text's weights.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,16 +93,19 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
             for first, run in sh.chunks(batch["text"].tolist()):
                 text, shingle, counts, content = sh.shingles(run)
                 starts = np.searchsorted(text, np.arange(len(run)))
-                drawn = sampler.sample(shingle, sh.weights(shingle, counts, shared.value), starts)
+                weight = sh.weights(shingle, counts, shared.value)
+                drawn = sampler.sample(shingle, weight, starts)
                 bands = sh.mix((drawn.reshape(BANDS, ROWS, -1) * mixers).sum(axis=1, dtype=np.uint64))
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[first : first + len(run)].to_numpy(),
                     "content": content.view(np.int64),
                     "bands": list(bands.T.view(np.int64)),
+                    "sketch": list(np.ascontiguousarray(drawn.astype(np.uint8).T).view(np.int64)),
+                    "total": np.add.reduceat(weight, starts),
                 })
 
     return texts.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, content long, bands array<long>"
+        sign, "doc_id long, content long, bands array<long>, sketch array<long>, total double"
     )
 
 
@@ -159,12 +139,33 @@ def similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     )
 
 
+def agreeing(a: Column, b: Column) -> Column:
+    """How many samples of two sketches agree."""
+    count = F.lit(0)
+    for i in range(BANDS * ROWS // 8):
+        differing = F.get(a, i).bitwiseXOR(F.get(b, i))
+        for shift, lower_half in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            folded = F.shiftrightunsigned(differing, shift).bitwiseAND(F.lit(lower_half))
+            differing = differing.bitwiseOR(folded)  # until each byte's lowest bit tells whether it differs
+        count += 8 - F.bit_count(differing.bitwiseAND(F.lit(0x0101010101010101)))
+    return count
+
+
 def _led(buckets: DataFrame) -> DataFrame:
     """The members of each bucket (``band``, ``key``) that holds two or more, with their ``leader`` and number."""
-    leaders = buckets.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("member").alias("leader"))
+    leaders = buckets.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.max_by("member", F.struct("met", -F.col("member"))).alias("leader")
+    )
     return buckets.join(leaders.filter("n > 1"), ["band", "key"])
 
 
+def _crowded(buckets: DataFrame) -> DataFrame:
+    """The members of buckets with two or more; ``met`` is how many each meets in all its buckets."""
+    sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1")
+    crowded = buckets.join(sizes, ["band", "key"])
+    return crowded.drop("n").join(crowded.groupBy("member").agg(F.sum("n").alias("met")), "member")
+
+
 def _unbound(
     active: DataFrame, bound: DataFrame, compared: DataFrame, min_similarity: float
 ) -> tuple[DataFrame, DataFrame]:
@@ -178,7 +179,8 @@ def _unbound(
     rows = (
         active.join(bound, "member")
         .join(bound.select(F.col("member").alias("leader"), F.col("component").alias("group")), "leader")
-        .join(compared, ["leader", "member"], "left")
+        .withColumns({"first": F.least("leader", "member"), "second": F.greatest("leader", "member")})
+        .join(compared.toDF("first", "second", "similarity"), ["first", "second"], "left")
     )
     outside = rows.filter(F.col("component") != F.col("group"))
     inside = rows.filter((F.col("component") == F.col("group")) & (F.col("member") != F.col("leader")))
@@ -187,9 +189,16 @@ def _unbound(
     extra = outside.join(inside, ["band", "key"]).filter(in_reach).select(
         F.least("member", "other").alias("leader"), F.greatest("member", "other").alias("member")
     )
-    rest = _led(outside.select("member", "band", "key"))
-    few = rest.filter(F.col("n") <= SMALL_REST).select("band", "key", "member")
-    each = few.withColumnRenamed("member", "leader").join(few, ["band", "key"]).filter("leader < member")
+    rest = _led(outside.select("member", "band", "key", "sketch", "total", "met"))
+    few = rest.filter(F.col("n") <= SMALL_REST).select("band", "key", "member", "sketch", "total")
+    first = few.select(*(F.col(c).alias(f"first_{c}") for c in few.columns))
+    each = first.join(
+        few,
+        (F.col("first_band") == F.col("band")) & (F.col("first_key") == F.col("key"))
+        & (F.col("first_member") < F.col("member"))
+        & (F.least("total", "first_total") >= F.greatest("total", "first_total") * min_similarity)
+        & (agreeing(F.col("sketch"), F.col("first_sketch")) >= MIN_AGREEING),
+    ).withColumnRenamed("first_member", "leader")
     pairs = extra.unionByName(each.select("leader", "member")).distinct()
     return rest.filter(F.col("n") > SMALL_REST), pairs
 
@@ -212,12 +221,15 @@ def near_duplicates(
     idf = sh.idf_table(frequencies, n)
     signed = written(spark, signatures(texts, idf), "signatures")
     copies = signed.groupBy("content").agg(
-        F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")
+        F.min("doc_id").alias("first_id"),
+        *(F.min_by(c, "doc_id").alias(c) for c in ("bands", "sketch", "total")),
     )
     copies = written(spark, copies, "copies")
 
-    buckets = copies.select(F.col("first_id").alias("member"), F.posexplode("bands").alias("band", "key"))
-    active = written(spark, _led(buckets), "buckets")
+    buckets = copies.select(
+        F.col("first_id").alias("member"), "sketch", "total", F.posexplode("bands").alias("band", "key")
+    )
+    active = written(spark, _led(_crowded(buckets)), "buckets")
     needed = active.select(F.col("member").alias("doc_id")).distinct()
     texts = written(spark, with_keys(texts, needed, "doc_id").dropDuplicates(["doc_id"]), "texts")
     members = active.select("member").distinct()
@@ -225,7 +237,10 @@ def near_duplicates(
     extra = spark.createDataFrame([], "leader long, member long")
     groups = copies.select("content", F.col("first_id").alias("class_id"))
     while not active.isEmpty() or not extra.isEmpty():
-        pairs = active.select("leader", "member").filter("leader < member").unionByName(extra).distinct()
+        pairs = active.filter("leader != member").select(
+            F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member")
+        )
+        pairs = pairs.unionByName(extra).distinct()
         pairs = pairs.join(compared, ["leader", "member"], "left_anti")
         compared = compared.unionByName(written(spark, similarities(pairs, texts, idf), "similarities"))
         links = compared.filter(F.col("similarity") >= min_similarity)
@@ -241,3 +256,21 @@ def near_duplicates(
     return signed.select("doc_id", "content").join(groups, "content").groupBy("doc_id").agg(
         F.min("class_id").alias("class_id")
     )
+
+
+def keep_first(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``documents`` without those that have a near copy with a smaller id.
+
+    All columns stay.  Of rows that share an id one stays; rows without an id all
+    stay.
+    """
+    groups = near_duplicates(spark, documents)
+    copies = written(spark, groups.filter("doc_id != class_id").select("doc_id"), "copies")
+    kept = with_keys(documents, copies, "doc_id", "left_anti").select(*documents.columns)
+    repeated = documents.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
+    repeated = written(spark, repeated.select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = with_keys(kept, repeated, "doc_id", "left_anti").select(*documents.columns)
+    again = with_keys(kept, repeated, "doc_id").select(*documents.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id"]))
