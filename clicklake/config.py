@@ -24,10 +24,9 @@ class RefineConfig:
         Costs one more shuffle of the output; without it every task writes one
         file per day it holds, which on a large cluster is millions of small
         files.  On 9.8 M rows it wrote 32 files instead of 480 in the same time.
-    persist_typed: keep the typed rows (memory, spilling to disk) between the
-        profiling pass and the main pass of a silver write, so the raw text is
-        scanned and parsed once; released after the write.  About 20% faster
-        on 9.8 M rows.
+    stage_typed: write the typed rows to the shared folder between the profiling
+        pass and the main pass, so the raw text is scanned and parsed once and
+        nothing depends on one executor's disk.
     time_suffix: a trailing zone marker that raw event times may carry.
     """
 
@@ -39,7 +38,7 @@ class RefineConfig:
     rows_per_bucket: int = 250_000
     hot_users_tracked: int = 64
     rebalance_by_day: bool = True
-    persist_typed: bool = True
+    stage_typed: bool = True
     time_format: str = "yyyy-MM-dd HH:mm:ss"
     time_suffix: str = " UTC"
     fill_value: str = "unknown"

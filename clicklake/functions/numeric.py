@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # two-decimal (or finer) prices.
 MONEY_TYPE = "decimal(30,8)"
 WHOLE_TYPE = "decimal(38,0)"
+# Prices from here on don't fit the money type and are summed as doubles.
+MONEY_LIMIT = 1e21
 
 
 def _col(col) -> Column:
@@ -21,16 +23,21 @@ def _col(col) -> Column:
 def money_total(price, keep=None, digits: int = 2) -> Column:
     """Aggregate: sum of ``price`` over rows where ``keep`` holds, rounded half up.
 
-    The sum runs on decimals, so it is exact and independent of row order.  A
-    NaN among the summed prices makes the total NaN; NULL prices are skipped and
-    a group with none left gives NULL.
+    The sum runs on decimals, so it is exact and independent of row order; only
+    prices of ``MONEY_LIMIT`` or more, infinite ones included, are added as
+    doubles.  A NaN among the summed prices makes the total NaN; NULL prices are
+    skipped and a group with none left gives NULL.
     """
     p = _col(price)
     cond = F.lit(True) if keep is None else keep
-    exact = F.sum(F.when(cond & ~F.isnan(p), p.cast(MONEY_TYPE)))
+    fits = F.abs(p) < MONEY_LIMIT
+    exact = F.sum(F.when(cond & fits, F.when(fits, p).cast(MONEY_TYPE)))
+    huge = F.sum(F.when(cond & ~fits & ~F.isnan(p), p.cast("double")))
     has_nan = F.max(F.when(cond & F.isnan(p), F.lit(1))) == 1
     return F.when(has_nan, F.lit(float("nan"))).otherwise(
-        F.round(exact, digits).cast("double")
+        F.when(huge.isNull(), F.round(exact, digits).cast("double")).otherwise(
+            huge + F.coalesce(exact.cast("double"), F.lit(0.0))
+        )
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.plans.runlog import StepTimer
+from clicklake.plans.runlog import Marks, log_run, mark
 from clicklake.schemas import RAW_COLUMNS
 from clicklake.sources.csv import read_csv, read_raw_csv, write_csv
 
@@ -20,17 +20,18 @@ def ingest(spark: SparkSession, landing: str, bronze: str, run_log: str | None =
     while writing, without a second pass.  With ``run_log``, step durations are
     appended under the job name ``ingest_raw``.
     """
-    timer = StepTimer("ingest_raw", label)
-    with timer.step("read_raw"):
-        rows = read_raw_csv(spark, landing, RAW_COLUMNS)
+    marks: Marks = []
+    mark(marks)
+    rows = read_raw_csv(spark, landing, RAW_COLUMNS)
+    mark(marks, "read_raw")
     seen = Observation("bronze_rows")
-    with timer.step("write_bronze"):
-        write_csv(rows.observe(seen, F.count(F.lit(1)).alias("rows")), bronze)
+    write_csv(rows.observe(seen, F.count(F.lit(1)).alias("rows")), bronze)
+    mark(marks, "write_bronze")
     if run_log:
-        timer.append_to(spark, run_log)
+        log_run(spark, run_log, "ingest_raw", label, marks)
     return int(seen.get["rows"])
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     """Bronze rows as nine text columns bound by position."""
-    return read_csv(spark, bronze, RAW_COLUMNS)
+    return read_csv(spark, bronze, RAW_COLUMNS, blank_lines=False)  # every row has its commas

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklake.config import GoldConfig
 from clicklake.operators.analytics import funnel, performance, temporal_activity
 from clicklake.operators.cleaning import row_counts
-from clicklake.plans.runlog import StepTimer
+from clicklake.plans.runlog import Marks, log_run, mark
 from clicklake.sources.catalog import register_tables
 from clicklake.sources.parquet import read_table, write_table
 
@@ -40,14 +40,15 @@ def publish(spark: SparkSession, silver: DataFrame, gold_root: str,
     raises.  With ``run_log``, step durations are appended under the job name
     ``publish_gold``.
     """
-    timer = StepTimer("publish_gold", label)
+    marks: Marks = []
+    mark(marks)
     paths = {}
     for name, frame in gold_frames(silver, config).items():
-        with timer.step(f"write_{name}"):
-            paths[name] = write_table(frame, f"{gold_root}/{name}")
+        paths[name] = write_table(frame, f"{gold_root}/{name}")
+        mark(marks, f"write_{name}")
     if register:
-        with timer.step("register_tables"):
-            register_tables(spark, config.database, paths, location=database_location)
+        register_tables(spark, config.database, paths, location=database_location)
+        mark(marks, "register_tables")
     if run_log:
-        timer.append_to(spark, run_log)
+        log_run(spark, run_log, "publish_gold", label, marks)
     return row_counts({name: read_table(spark, path) for name, path in paths.items()})

@@ -1,46 +1,34 @@
-"""Step timings of a job, appended to the CSV run log."""
+"""The run log: how long each step of a job took, kept as CSV history.
+
+A job notes the moment each of its steps ends.  A step's duration is the time
+since the note before it, so the durations of a run add up to its ``TOTAL``.
+"""
 
 from __future__ import annotations
 
-import time
-from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
 from clicklake.schemas import RUN_LOG_COLUMNS, text_schema
 from clicklake.sources.csv import append_csv
 
+Marks = list[tuple[str, datetime]]
+
+
+def mark(marks: Marks, step: str = "start") -> None:
+    """Notes that ``step`` ends now; the first mark of a run is its start."""
+    marks.append((step, datetime.now(timezone.utc)))
+
+
+def seconds(duration: timedelta) -> str:
+    return f"{duration.total_seconds():.2f}"
+
 
-class StepTimer:
-    """Measures named steps of one job run and appends them to a run log.
-
-    A run writes one row per step plus a ``TOTAL`` row, all with the run's
-    start time, the job name and a free label (``baseline``, ``optimized``...).
-    """
-
-    def __init__(self, job: str, label: str = "baseline"):
-        self.job = job
-        self.label = label
-        self.started = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        self._t0 = time.perf_counter()
-        self.steps: list[tuple[str, float]] = []
-
-    @contextmanager
-    def step(self, name: str):
-        t = time.perf_counter()
-        try:
-            yield
-        finally:
-            self.steps.append((name, time.perf_counter() - t))
-
-    def rows(self) -> list[tuple[str, str, str, str, str]]:
-        total = time.perf_counter() - self._t0
-        out = [(self.started, self.job, self.label, s, f"{d:.2f}") for s, d in self.steps]
-        out.append((self.started, self.job, self.label, "TOTAL", f"{total:.2f}"))
-        return out
-
-    def append_to(self, spark: SparkSession, path: str) -> str:
-        """Append this run's rows to the run log at ``path`` as one headed CSV file."""
-        batch = spark.createDataFrame(self.rows(), text_schema(RUN_LOG_COLUMNS))
-        return append_csv(batch, path, files=1)
+def log_run(spark: SparkSession, path: str, job: str, label: str, marks: Marks) -> None:
+    """Adds a run to the log at ``path``: a row per step, then the total, all stamped with the run's start."""
+    began = marks[0][1]
+    durations = [(step, seconds(end - before)) for (_, before), (step, end) in zip(marks, marks[1:], strict=False)]
+    durations.append(("TOTAL", seconds(marks[-1][1] - began)))
+    rows = [(f"{began:%Y-%m-%d %H:%M:%S}", job, label, step, taken) for step, taken in durations]
+    append_csv(spark.createDataFrame(rows, text_schema(RUN_LOG_COLUMNS)), path)

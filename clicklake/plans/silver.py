@@ -6,7 +6,8 @@ counts repeated rows, and rows that differ only by a missing versus ``unknown``
 brand merge in deduplication.
 
 Plan: the price policy and the heavy users come from one aggregation pass
-(the typed rows can be kept between that pass and the main one).
+(the typed rows are written to the shared folder before it, so the raw text is
+parsed once and a lost executor costs no parsing).
 Whole event rows are then shuffled once, by ``(user_id, time bucket)``:
 deduplication and the session windows both run on that partitioning, and a
 very active user is spread over many tasks.  The per-bucket session summary
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import RefineConfig
@@ -36,7 +36,7 @@ from clicklake.operators.sessions import (
     hot_bucket_seconds,
     sessionize,
 )
-from clicklake.plans.runlog import StepTimer
+from clicklake.plans.runlog import Marks, log_run, mark
 from clicklake.schemas import (
     PRICE_COLUMN,
     RAW_COLUMNS,
@@ -46,6 +46,7 @@ from clicklake.schemas import (
     TEXT_FILL_COLUMNS,
 )
 from clicklake.sources.parquet import read_table, write_table
+from clicklake.workspace import run_dir
 
 
 def bind_by_position(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
@@ -54,23 +55,21 @@ def bind_by_position(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 
 
 def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
-           ingested_at: datetime | str | None = None,
-           held: list[DataFrame] | None = None) -> DataFrame:
+           ingested_at: datetime | str | None = None) -> DataFrame:
     """Raw text events (nine columns, in order) to silver events.
 
     One profiling aggregation runs first and returns a single row to the
     driver: the missing-price policy and, from a bounded heavy-hitter sketch,
     the users that may need shorter session buckets (measured by a second,
     small aggregation only if there are any).  Everything after it is a lazy
-    plan.  When ``held`` is given and ``config.persist_typed`` is
-    set, the typed rows are persisted for both passes and added to ``held``;
-    the caller unpersists them once the result is written.
+    plan.  With ``config.stage_typed`` both passes read the typed rows from a
+    table under the shared folder, which stays until that folder is cleared.
     """
     typed = type_events(bind_by_position(raw), config.time_format, config.time_suffix)
     kept = require(typed, REQUIRED_COLUMNS)
-    if held is not None and config.persist_typed:
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(kept)
+    if config.stage_typed:
+        staged = write_table(kept, run_dir(raw.sparkSession, "typed_events"))
+        kept = read_table(raw.sparkSession, staged, None, kept.schema)
     profile = profile_row(
         kept, PRICE_COLUMN, config.null_threshold, config.rel_error,
         extra={"heavy": heavy_keys_expr("user_id", config.hot_users_tracked)},
@@ -103,18 +102,14 @@ def run_silver(spark: SparkSession, raw: DataFrame, silver: str,
     with the job name ``refine_events``, ``label`` and the run's start time.
     Returns the silver path.
     """
-    timer = StepTimer("refine_events", label)
-    held: list[DataFrame] = []
-    try:
-        with timer.step("profile_and_plan"):
-            events = refine(raw, config, ingested_at, held)
-        if config.rebalance_by_day:
-            events = events.hint("rebalance", "event_date")
-        with timer.step("write_silver"):
-            write_table(events, silver, partition_by=["event_date"])
-    finally:
-        for frame in held:
-            frame.unpersist()
+    marks: Marks = []
+    mark(marks)
+    events = refine(raw, config, ingested_at)
+    mark(marks, "profile_and_plan")
+    if config.rebalance_by_day:
+        events = events.hint("rebalance", "event_date")
+    write_table(events, silver, partition_by=["event_date"])
+    mark(marks, "write_silver")
     if run_log:
-        timer.append_to(spark, run_log)
+        log_run(spark, run_log, "refine_events", label, marks)
     return silver

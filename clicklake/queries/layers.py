@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.operators.analytics import funnel
 from clicklake.plans.gold import publish
+from clicklake.plans.quarantine import set_aside
 from clicklake.plans.silver import read_silver, refine, run_silver
 from clicklake.queries import source
 from clicklake.queries.analytics import conversion_sql
 from clicklake.queries.sql import SILVER_SHOP_EVENTS
-from clicklake.schemas import SILVER_COLUMNS
+from clicklake.schemas import RAW_COLUMNS, SILVER_COLUMNS, text_schema
+from clicklake.sources.parquet import read_table
 from clicklake.workspace import run_dir
 
 
@@ -38,6 +40,13 @@ def silver_refine(spark: SparkSession, root: str) -> DataFrame:
     return read_silver(spark, path).select(*SILVER_COLUMNS)
 
 
+def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw shop events that silver drops for missing or unreadable values, with the columns at fault."""
+    path = f"{run_dir(spark, 'quarantine')}/rows"
+    set_aside(spark, source(spark, root, "shop_events"), path)
+    return read_table(spark, path, None, text_schema([*RAW_COLUMNS, "faults"]))
+
+
 # Silver rows without the run time (ingestion_ts is the time of the run).
 SILVER_EVENTS_SQL = f"""
 SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date

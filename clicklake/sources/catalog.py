@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from clicklake.operators.cleaning import row_counts
 
@@ -14,14 +15,16 @@ def _quote(name: str) -> str:
 
 
 def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str],
-                    partitioned: Iterable[str] = (), location: str | None = None) -> list[str]:
+                    partitioned: Iterable[str] = (), location: str | None = None,
+                    schema: T.StructType | None = None) -> list[str]:
     """Register Parquet locations as external tables of ``database``; return their names.
 
     The database is created if missing (at ``location`` when given).  Each
     table definition is dropped and recreated over its path; dropping an
     external definition never deletes its files.  Tables named in
     ``partitioned`` have their partition directories recovered, so every
-    partition is visible.  Failures raise.
+    partition is visible.  Locations without rows need a ``schema``, shared by all
+    tables and with the partition column last.  Failures raise.
     """
     db = _quote(database)
     if location:
@@ -32,7 +35,13 @@ def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]
     for name, path in paths.items():
         full = f"{db}.{_quote(name)}"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        if schema is None:
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        else:
+            columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
+            by = f"PARTITIONED BY ({_quote(schema[-1].name)})" if name in partitioned else ""
+            place = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {by} LOCATION '{place}'")
         if name in partitioned:
             spark.catalog.recoverPartitions(f"{database}.{name}")
     listed = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}

@@ -53,8 +53,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return path
 
 
-def partition_counts(spark: SparkSession, path: str, partition: str = "event_date") -> DataFrame:
+def partition_counts(spark: SparkSession, path: str, partition: str = "event_date",
+                     schema: T.StructType | None = None) -> DataFrame:
     """Rows per partition directory of a dataset, read back from storage."""
-    return read_table(spark, path, partition).groupBy(partition).agg(
+    return read_table(spark, path, partition, schema).groupBy(partition).agg(
         F.count(F.lit(1)).alias("rows")
     )

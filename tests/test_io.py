@@ -130,11 +130,12 @@ def test_header_audit(spark):
     assert got == {"f1": (True, 1), "f2": (False, 1), "f3": (False, 0)}
 
 
-def test_raw_reader_without_broadcast_gives_the_same_rows(spark, tmp_path):
+def test_raw_reader_without_broadcast_gives_the_same_rows(spark, tmp_path, monkeypatch):
     folder = _landing(tmp_path)
     expected = sorted(map(repr, read_raw_csv(spark, folder).collect()))
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("clicklake.sources.csv.MAX_BROADCAST_FILES", -1)
     try:
         df = read_raw_csv(spark, folder)
         assert "BroadcastHashJoin" not in _plan(df)
