@@ -167,7 +167,7 @@ def _crowded(buckets: DataFrame) -> DataFrame:
 
 
 def _unbound(
-    active: DataFrame, bound: DataFrame, compared: DataFrame, min_similarity: float
+    active: DataFrame, bound: DataFrame, compared: DataFrame, copies: DataFrame, min_similarity: float
 ) -> tuple[DataFrame, DataFrame]:
     """What is still to compare in each bucket after its members were compared with its leader.
 
@@ -189,8 +189,9 @@ def _unbound(
     extra = outside.join(inside, ["band", "key"]).filter(in_reach).select(
         F.least("member", "other").alias("leader"), F.greatest("member", "other").alias("member")
     )
-    rest = _led(outside.select("member", "band", "key", "sketch", "total", "met"))
-    few = rest.filter(F.col("n") <= SMALL_REST).select("band", "key", "member", "sketch", "total")
+    rest = _led(outside.select("member", "band", "key", "met"))
+    traits = copies.select(F.col("first_id").alias("member"), "sketch", "total")
+    few = rest.filter(F.col("n") <= SMALL_REST).select("band", "key", "member").join(traits, "member")
     first = few.select(*(F.col(c).alias(f"first_{c}") for c in few.columns))
     each = first.join(
         few,
@@ -227,7 +228,7 @@ def near_duplicates(
     copies = written(spark, copies, "copies")
 
     buckets = copies.select(
-        F.col("first_id").alias("member"), "sketch", "total", F.posexplode("bands").alias("band", "key")
+        F.col("first_id").alias("member"), F.posexplode("bands").alias("band", "key")
     )
     active = written(spark, _led(_crowded(buckets)), "buckets")
     needed = active.select(F.col("member").alias("doc_id")).distinct()
@@ -251,7 +252,7 @@ def near_duplicates(
             "content", F.coalesce("component", "first_id").alias("class_id")
         )
         active, extra = (
-            written(spark, rows, "buckets") for rows in _unbound(active, bound, compared, min_similarity)
+            written(spark, rows, "buckets") for rows in _unbound(active, bound, compared, copies, min_similarity)
         )
     return signed.select("doc_id", "content").join(groups, "content").groupBy("doc_id").agg(
         F.min("class_id").alias("class_id")

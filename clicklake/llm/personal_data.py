@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ SAMPLE = 4_000
 #: A word gets a label only if it is at least so probable.
 MIN_PROBABILITY = 0.9
 _ROUNDS = 15
+#: What a label by the written rules adds to a word's weight for it.
+_CERTAIN = 20.0
 
 Span = tuple[str, int, int]
 
@@ -120,13 +123,13 @@ FEATURES = {
     "3 to 6 digits": (0, 0, 0, 0, 0),
     "1 or 2 digits": (1, 0, 0, 0, 0),
     "plus first": (0, 0, 0, 0, 5),
-    "bracket": (0, 0, 0, 0, 2),
+    "bracket": (0, 0, 0, 0, 3),
     "letters and digits": (3, 0, 0, 0, -2),
     "after a contact word": (0, 0.5, 0, 0.5, 1),
 }
 _PRIOR = np.array(list(FEATURES.values()), float)
-_NEXT = np.diag([0.0, 0, 0, 0, 3])  # words of one number follow each other
-_SAME = np.diag([0.0, 5, 5, 5, 5])  # repeated words mean the same
+_NEXT = np.diag([0.0, 0, 0, 0, 5])  # words of one number follow each other
+_SAME = np.diag([0.0, 8, 8, 8, 8])  # repeated words mean the same
 
 
 @dataclass
@@ -192,9 +195,14 @@ class Field:
     following: np.ndarray
     same: np.ndarray
 
-    def probabilities(self, words: Words) -> np.ndarray:
-        """Each word's label probabilities after rounds of messages between linked words."""
+    def probabilities(self, words: Words, known: np.ndarray) -> np.ndarray:
+        """Each word's label probabilities after rounds of messages between linked words.
+
+        ``known`` holds the labels that the written rules give, 0 for none.
+        """
         own = words.features @ self.features
+        sure = np.flatnonzero(known > 0)
+        own[sure, known[sure]] += _CERTAIN
         links = np.vstack((words.neighbours, words.repeats))
         n = len(links)
         table = np.concatenate((
@@ -218,16 +226,20 @@ class Field:
 PRIOR = Field(_PRIOR, _NEXT, _SAME)
 
 
-def _rule_labels(texts: list[str], words: Words) -> np.ndarray:
+def _rule_labels(spans: list[tuple[list[Span], list[tuple[int, int]]]], words: Words) -> np.ndarray:
     """Each word's label by the written rules; -1 where a number has their form but fails their check."""
     labels = np.zeros(len(words.places), np.int64)
-    spans = [rule_spans(t) for t in texts]
-    for i, (text, start, end) in enumerate(words.places):
-        kinds = [k for k, a, b in spans[text][0] if a < end and b > start]
-        if kinds:
-            labels[i] = LABELS.index(kinds[0])
-        elif any(a < end and b > start for a, b in spans[text][1]):
-            labels[i] = -1
+    marked = [
+        (text, start, end, LABELS.index(kind))
+        for text, (rules, _) in enumerate(spans) for kind, start, end in rules
+    ] + [(text, start, end, -1) for text, (_, failed) in enumerate(spans) for start, end in failed]
+    # words are in order and don't overlap, so those that a span touches follow each other
+    for text, start, end, label in marked:
+        i = bisect_right(words.places, (text, start), key=lambda w: (w[0], w[2]))
+        while i < len(labels) and words.places[i][0] == text and words.places[i][1] < end:
+            if labels[i] <= 0:
+                labels[i] = label
+            i += 1
     return labels
 
 
@@ -237,7 +249,7 @@ def fit(texts: list[str], steps: int = 200, rate: float = 0.5, pull: float = 0.0
     Weights stay near :data:`PRIOR` where the texts say little.
     """
     words = marked_words(texts)
-    labels = _rule_labels(texts, words)
+    labels = _rule_labels([rule_spans(t) for t in texts], words)
     known = labels >= 0
     if not known.any():
         return PRIOR
@@ -290,8 +302,10 @@ def _complete(kind: str, text: str) -> bool:
 def find(texts: list[str], field: Field) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the written rules, and those that the field adds beside them."""
     words = marked_words(texts)
-    found = [(rule_spans(t)[0], []) for t in texts]
-    p = field.probabilities(words)
+    spans = [rule_spans(t) for t in texts]
+    found = [(rules, []) for rules, _ in spans]
+    known = _rule_labels(spans, words)
+    p = field.probabilities(words, known)
     label = np.where(p[:, 1:].max(axis=1) >= MIN_PROBABILITY, p[:, 1:].argmax(axis=1), -1) if len(p) else []
     linked = {b for _, b in words.neighbours.tolist()}
     last = None
@@ -300,12 +314,12 @@ def find(texts: list[str], field: Field) -> list[tuple[list[Span], list[Span]]]:
             last = None
             continue
         text, kind = texts[number], KINDS[label[i]]
-        rules, added = found[number]
+        added = found[number][1]
         while end > start and not text[end - 1].isalnum():
             end -= 1
         while start < end and not (text[start].isalnum() or text[start] in "+("):
             start += 1
-        if start == end or any(a < end and b > start for _, a, b in rules):
+        if start == end or known[i] > 0:
             last = None
         elif last == kind and i in linked and added and not _complete(kind, text[added[-1][1] : added[-1][2]]):
             added[-1] = (kind, added[-1][1], end)

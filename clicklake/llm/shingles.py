@@ -17,7 +17,7 @@ import numpy as np
 WORDS = 5
 BUCKETS = 1 << 18
 #: Bytes of text that are hashed together; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 #: A text's number within its run must fit 16 bits.
 MAX_TEXTS = 1 << 16
 
