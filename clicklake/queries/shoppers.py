@@ -33,10 +33,10 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 WEEKLY_RETENTION_SQL = f"""
-WITH seen AS (SELECT DISTINCT user_id, date_trunc('week', event_time)::DATE AS at FROM refined_events),
-first AS (SELECT user_id, min(at) AS cohort_week FROM seen GROUP BY user_id),
+WITH seen AS (SELECT DISTINCT user_id, date_trunc('week', event_time)::DATE AS monday FROM refined_events),
+first AS (SELECT user_id, min(monday) AS cohort_week FROM seen GROUP BY user_id),
 size AS (SELECT cohort_week, count(*) AS n FROM first GROUP BY cohort_week),
-users AS (SELECT cohort_week, date_diff('day', cohort_week, at) // 7 AS week, count(*) AS users
+users AS (SELECT cohort_week, date_diff('day', cohort_week, monday) // 7 AS week, count(*) AS users
           FROM seen JOIN first USING (user_id) GROUP BY 1, 2)
 SELECT cohort_week, week, users, {half_up('users', 'n')} AS retention_pct
 FROM users JOIN size USING (cohort_week)
