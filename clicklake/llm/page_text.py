@@ -1,20 +1,23 @@
-"""The main text of web pages, by deducing the template that a host's pages share.
-
-Every container element has a role: its path of tag names and classes.  Roles
-that occur equally often on each page of a host have equal occurrence vectors
-and form an equivalence class; a class with several roles is part of the
-template.  The template's slot that holds nearly all text outside menus, adverts
-and the like is the article, and its text is returned.  Occurrence vectors are
-compared by an order-free hash, so no task ever holds all pages of a host.
+"""The main text of web pages, by deducing the templates that a host's pages share.
+
+The tokens of a page are its elements, told apart by their path of tag names and
+classes, and its blocks of text, told apart by path and wording.  Tokens that
+occur on the same pages of a host have equal occurrence vectors and form an
+equivalence class.  A class that has elements and texts, and whose pages differ
+otherwise, belongs to a template: its texts are left out wherever they stand.
+A template used in only one part of a host has classes of its own.  Occurrence
+vectors are compared by an order-free hash, so no task ever holds all pages of a
+host.
 """
 
 from __future__ import annotations
 
 import html
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,10 +25,10 @@ from pyspark.sql import functions as F
 
 from clicklake.llm.storage import BROADCAST_KEYS
 
-#: The article's slot holds at least this share of the text outside known page furniture.
-MIN_TEXT_SHARE = 0.9
-#: A class of roles belongs to a template if it covers this share of the host's pages.
-MIN_PAGE_SHARE = 0.05
+#: Tokens on fewer pages of a host don't show a template: texts may be equal by chance.
+MIN_PAGES = 6
+#: The pages of a template have at least about so many different long blocks; copies of one article have fewer.
+MIN_VARIETY = 5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -41,7 +44,9 @@ _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
     "html head li menu nav ol option p pre summary tfoot th thead ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("aside button dialog footer form head header menu nav".split())
+_ARTICLES = frozenset(("article", "main"))
+_UNSEEN = frozenset(("button", "dialog", "head"))
+_FURNITURE = frozenset("aside footer form header menu nav".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
@@ -53,37 +58,50 @@ _FURNITURE_NAME = re.compile(
     re.IGNORECASE,
 )
 _WHITE = re.compile(r"\s+")
+_NUMBER = re.compile(r"\d+")
 
 
 @dataclass
 class Element:
-    """An open element: ``role`` is a hash of its path; ``furniture`` elements hold no article text."""
+    """An open element: ``path`` is a hash of its path, ``start`` its first block."""
 
     tag: str
-    role: int
+    path: int
+    start: int
+    unseen: bool
     furniture: bool
-    blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
 @dataclass
 class Page:
-    """The text blocks outside page furniture, and where each container with a role begins and ends in them."""
+    """The text blocks of a page, each with its token, and the paths of its elements.
+
+    ``furniture`` has the path, first block and end of elements whose tag or
+    names mark page furniture, ``articles`` first block and end of articles.
+    """
+
+    blocks: list[str] = field(default_factory=list)
+    tokens: list[int] = field(default_factory=list)
+    paths: set[int] = field(default_factory=set)
+    furniture: list[tuple[int, int, int]] = field(default_factory=list)
+    articles: list[tuple[int, int]] = field(default_factory=list)
 
-    blocks: list[str]
-    containers: list[tuple[int, int, int]]  # role, first block, end
 
+def _token(path: int, content: str) -> int:
+    data = path.to_bytes(8, "little", signed=True) + content.encode("utf-8", "replace")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
-def _role(parent: int, tag: str, names: str) -> int:
-    return zlib.crc32(f"{tag}.{names}".encode("utf-8", "replace"), parent & 0xFFFFFFFF) | (
-        zlib.adler32(tag.encode(), parent >> 32 & 0xFFFFFFFF) & 0x7FFFFFFF
-    ) << 32
+
+@lru_cache(1 << 16)
+def _path(parent: int, tag: str, names: str) -> int:
+    """Numbers in names differ from page to page, as in ``post-17``, and count as equal."""
+    return _token(parent, f"<{tag} {_NUMBER.sub('0', names)}>")
 
 
 def parse(source: str) -> Page:
     """Splits a page into blocks.  Missing and crossed end tags are tolerated as browsers do."""
-    page, open_tags, text = Page([], []), [], []
-    starts: list[int] = []
-    hidden = 0  # how many open elements are page furniture
+    page, open_tags, text = Page(), [], []
+    unseen = 0  # how many open elements are not shown
 
     def finish_block() -> None:
         if text:
@@ -91,16 +109,21 @@ def parse(source: str) -> Page:
             text.clear()
             if block:
                 page.blocks.append(block)
+                page.tokens.append(_token(open_tags[-1].path if open_tags else 0, block))
 
     def close(n: int) -> None:
-        nonlocal hidden
+        nonlocal unseen
         while len(open_tags) > n:
-            element, start = open_tags.pop(), starts.pop()
+            element = open_tags[-1]
             if element.tag in _BLOCKS:
                 finish_block()
-            hidden -= element.furniture
-            if element.tag in _CONTAINERS and not hidden and len(page.blocks) > start:
-                page.containers.append((element.role, start, len(page.blocks)))
+            open_tags.pop()
+            unseen -= element.unseen
+            if len(page.blocks) > element.start:
+                if element.furniture:
+                    page.furniture.append((element.path, element.start, len(page.blocks)))
+                if element.tag in _ARTICLES:
+                    page.articles.append((element.start, len(page.blocks)))
 
     def innermost(tags: set[str], within: frozenset[str]) -> int:
         for n in range(len(open_tags) - 1, -1, -1):
@@ -112,7 +135,7 @@ def parse(source: str) -> Page:
 
     done = 0
     for m in _TOKEN.finditer(source):
-        if m.start() > done and not hidden:
+        if m.start() > done and not unseen:
             text.append(source[done : m.start()])
         done = m.end()
         if not m["tag"]:
@@ -126,20 +149,25 @@ def parse(source: str) -> Page:
             if tag in _CLOSES:
                 close(innermost(_CLOSES[tag], frozenset(("ul", "ol", "dl", "table"))))
             finish_block()
-        elif tag == "br" and not hidden:
+        elif tag == "br" and not unseen:
             text.append(" ")
         if tag in _VOID or m["attributes"].endswith("/") and tag not in _BLOCKS:
             continue
         names = " ".join("".join(x) for x in _NAMES.findall(m["attributes"])) if m["attributes"] else ""
+        whole = tag in ("html", "body")
         furniture = tag in _FURNITURE and not _is_title(tag, open_tags)
-        if names and tag not in ("html", "body", "article", "main"):
+        if names and not whole and tag not in _ARTICLES:
             furniture = furniture or bool(_FURNITURE_NAME.search(names))
-        furniture = furniture or bool(m["attributes"] and _HIDDEN.search(m["attributes"]))
-        parent = open_tags[-1].role if open_tags else 0
-        open_tags.append(Element(tag, _role(parent, tag, names) if tag in _CONTAINERS else parent, furniture))
-        starts.append(len(page.blocks))
-        hidden += furniture
-    if not hidden:
+        away = tag in _UNSEEN or bool(m["attributes"] and _HIDDEN.search(m["attributes"]))
+        path = open_tags[-1].path if open_tags else 0
+        if tag in _BLOCKS or furniture:
+            path = _path(path, tag, "" if whole else names)
+            if not unseen and not away:
+                page.paths.add(path)
+        start = len(page.blocks) + any(map(str.strip, text))  # text before it becomes a block of its own
+        open_tags.append(Element(tag, path, start, away, furniture))
+        unseen += away
+    if not unseen:
         text.append(source[done:])
     close(0)
     finish_block()
@@ -148,7 +176,7 @@ def parse(source: str) -> Page:
 
 def _is_title(tag: str, open_tags: list[Element]) -> bool:
     """A header inside an article holds the article's title."""
-    return tag == "header" and any(e.tag == "article" for e in open_tags)
+    return tag == "header" and any(e.tag in _ARTICLES for e in open_tags)
 
 
 def _host(url: str) -> F.Column:
@@ -156,56 +184,43 @@ def _host(url: str) -> F.Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``slots``, the roles that hold the article in the host's templates, narrowest first."""
+    """``host`` and ``texts``, the tokens of all texts that belong to one of the host's templates."""
 
-    def roles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page_id, source in zip(batch["host"], batch["page_id"], batch["html"], strict=True):
                 page = parse(source)
-                sizes = [0]
-                for block in page.blocks:
-                    sizes.append(sizes[-1] + len(block))
-                found: dict[int, list[int]] = {}
-                for role, start, end in page.containers:
-                    entry = found.setdefault(role, [0, 0])
-                    entry[0] += 1
-                    entry[1] += sizes[end] - sizes[start]
-                rows += [(host, page_id, role, n, size, sizes[-1]) for role, (n, size) in found.items()]
-            yield pd.DataFrame(rows, columns=["host", "page_id", "role", "n", "size", "whole"])
+                longest = sorted(zip(map(len, page.blocks), page.tokens, strict=True))[-2:]
+                marks = 0
+                for _, token in longest:
+                    marks |= 1 << token % 63
+                rows += [(host, page_id, token, True, marks) for token in set(page.tokens)]
+                rows += [(host, page_id, path, False, marks) for path in page.paths]
+            yield pd.DataFrame(rows, columns=["host", "page_id", "token", "is_text", "marks"])
 
     found = pages.select(
-        _host("url").alias("host"), F.xxhash64("page_id").alias("page_id"), F.coalesce("html", F.lit("")).alias("html")
-    ).mapInPandas(roles, "host string, page_id long, role long, n int, size long, whole long")
-    by_role = found.groupBy("host", "role").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"),
-        F.count("*").alias("pages"), F.max("n").alias("most"),
-        F.sum("size").alias("size"), F.sum("whole").alias("whole"),
-    )
-    # of each class, the slot with least text that still holds nearly all
-    fits = (F.col("most") == 1) & (F.col("size") >= MIN_TEXT_SHARE * F.col("whole"))
-    classes = by_role.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"),
-        F.min(F.when(fits, F.struct("size", "role"))).alias("slot"),
+        _host("url").alias("host"), F.xxhash64("page_id", "url").alias("page_id"),
+        F.coalesce("html", F.lit("")).alias("html"),
+    ).mapInPandas(tokens, "host string, page_id long, token long, is_text boolean, marks long")
+    by_token = found.groupBy("host", "token", "is_text").agg(
+        F.bit_xor(F.xxhash64("page_id")).alias("vector"), F.count("*").alias("pages"), F.bit_or("marks").alias("marks")
     )
-    slots = classes.groupBy("host").agg(
-        F.max("pages").alias("most_pages"),
-        F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("pages", "slot"))).alias("slots"),
+    classes = by_token.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "vector").agg(
+        F.count_if(~F.col("is_text")).alias("elements"),
+        F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"),
+        F.bit_or("marks").alias("marks"),
     )
-    common = F.filter("slots", lambda s: s["pages"] >= MIN_PAGE_SHARE * F.col("most_pages"))
-    ordered = F.transform(F.array_sort(common), lambda s: s["slot"]["role"])
-    return slots.select("host", ordered.alias("slots"))
+    valid = (F.col("elements") > 0) & (F.size("texts") > 0) & (F.bit_count("marks") >= MIN_VARIETY)
+    return classes.filter(valid).groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
 
 
-def article(page: Page, slots: list[int]) -> str:
-    """The text of the first of ``slots`` that the page has and that holds nearly all its text, else all blocks."""
-    whole = sum(map(len, page.blocks))
-    places = {role: (start, end) for role, start, end in page.containers}
-    for slot in slots:
-        start, end = places.get(slot, (0, 0))
-        if end > start and sum(map(len, page.blocks[start:end])) >= MIN_TEXT_SHARE * whole:
-            return "\n".join(page.blocks[start:end])
-    return "\n".join(page.blocks)
+def article(page: Page, template: set[int]) -> str:
+    """The page's text without the texts of ``template`` and without page furniture."""
+    kept = [token not in template for token in page.tokens]
+    for _, start, end in page.furniture:
+        kept[start:end] = [False] * (end - start)
+    return "\n".join(block for block, keep in zip(page.blocks, kept, strict=True) if keep)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -214,7 +229,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by a line break.  A null page counts as empty
-    and gives an empty text; pages without a host share one template.
+    and gives an empty text; pages without a host count as one host.
     """
     found = templates(pages)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host("url").alias("host"))
@@ -223,9 +238,9 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            slots = [[] if s is None else list(s) for s in batch["slots"]]
-            texts = [article(parse(h), s) for h, s in zip(batch["html"], slots, strict=True)]
+            known = [set() if t is None else set(t.tolist()) for t in batch["texts"]]
+            texts = [article(parse(h), t) for h, t in zip(batch["html"], known, strict=True)]
             yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
-    joined = rows.join(found, "host", "left").select("page_id", "url", "html", "slots")
+    joined = rows.join(found, "host", "left").select("page_id", "url", "html", "texts")
     return joined.mapInPandas(extract, "page_id long, url string, text string, n_chars long")

@@ -187,6 +187,29 @@ def test_article_without_page_furniture(spark):
     assert (rows[8].text, rows[9].text) == ("", "plain < text") and len(rows) == 8
 
 
+def articles(spark, pages: list[str]) -> list[str]:
+    """The main text of pages of one host."""
+    rows = [(i, f"http://host/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_template_text_is_left_out_wherever_it_stands(spark):
+    texts = [" ".join(prose(i, 8)) for i in range(208)]
+    first = '<body><div class="top-links">Home and away</div><div><p>{}</p><div class="x">Read on</div><p>Bye</p></div>'
+    second = '<body><div class="top-links">Home and away</div><table><tr><td>Old design<td>{}</table>'
+    pages = [first.format(t + ("<p>Said twice" if i % 9 == 0 else "")) for i, t in enumerate(texts[:200])]
+    pages += [second.format(t) for t in texts[200:]]  # a template on few of the pages
+    found = articles(spark, pages)
+    assert found[1] == texts[1] and found[9] == f"{texts[9]}\nSaid twice" and found[200:] == texts[200:]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    copy = "<article><table><tr><td>" + "<tr><td>".join(" ".join(prose(i, 9)) for i in range(4)) + "</table></article>"
+    found = articles(spark, [copy] * 8 + [f"<article><p>{' '.join(prose(i, 9))}</article>" for i in range(20, 40)])
+    assert all(len(text.split("\n")) == 4 for text in found[:8])
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     draws = random.Random(1)
