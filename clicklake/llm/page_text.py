@@ -29,6 +29,8 @@ from clicklake.llm.storage import BROADCAST_KEYS
 MIN_PAGES = 6
 #: The pages of a template have at least about so many different long blocks; copies of one article have fewer.
 MIN_VARIETY = 5
+#: On a page without an article element, text outside elements named like furniture is the article from this share on.
+MIN_TEXT_SHARE = 0.25
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -46,13 +48,15 @@ _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLES = frozenset(("article", "main"))
 _UNSEEN = frozenset(("button", "dialog", "head"))
-_FURNITURE = frozenset("aside footer form header menu nav".split())
+_FURNITURE = frozenset("aside footer header menu nav".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
-#: Words in an element's class, id or role that mark page furniture.
+_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s/]|=(?!["']?false)|$)""", re.IGNORECASE)
+_VALUE = re.compile(r"""=\s*(?:"(?!false")[^"]*"|'(?!false')[^']*')""", re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+#: Words in an element's class, id or role that hint at page furniture, but not ``no-sidebar`` and the like.
 _FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?<!\belementor[_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|"
     r"related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -70,20 +74,23 @@ class Element:
     start: int
     unseen: bool
     furniture: bool
+    hint: bool
 
 
 @dataclass
 class Page:
     """The text blocks of a page, each with its token, and the paths of its elements.
 
-    ``furniture`` has the path, first block and end of elements whose tag or
-    names mark page furniture, ``articles`` first block and end of articles.
+    ``furniture`` has the first block and end of elements whose tag marks page
+    furniture, ``hints`` the path, first block and end of those whose names only
+    hint at it, and ``articles`` first block and end of articles.
     """
 
     blocks: list[str] = field(default_factory=list)
     tokens: list[int] = field(default_factory=list)
     paths: set[int] = field(default_factory=set)
-    furniture: list[tuple[int, int, int]] = field(default_factory=list)
+    furniture: list[tuple[int, int]] = field(default_factory=list)
+    hints: list[tuple[int, int, int]] = field(default_factory=list)
     articles: list[tuple[int, int]] = field(default_factory=list)
 
 
@@ -121,7 +128,9 @@ def parse(source: str) -> Page:
             unseen -= element.unseen
             if len(page.blocks) > element.start:
                 if element.furniture:
-                    page.furniture.append((element.path, element.start, len(page.blocks)))
+                    page.furniture.append((element.start, len(page.blocks)))
+                elif element.hint:
+                    page.hints.append((element.path, element.start, len(page.blocks)))
                 if element.tag in _ARTICLES:
                     page.articles.append((element.start, len(page.blocks)))
 
@@ -156,16 +165,15 @@ def parse(source: str) -> Page:
         names = " ".join("".join(x) for x in _NAMES.findall(m["attributes"])) if m["attributes"] else ""
         whole = tag in ("html", "body")
         furniture = tag in _FURNITURE and not _is_title(tag, open_tags)
-        if names and not whole and tag not in _ARTICLES:
-            furniture = furniture or bool(_FURNITURE_NAME.search(names))
-        away = tag in _UNSEEN or bool(m["attributes"] and _HIDDEN.search(m["attributes"]))
+        hint = tag == "form" or bool(names) and not whole and tag not in _ARTICLES and bool(_FURNITURE_NAME.search(names))
+        away = tag in _UNSEEN or bool(m["attributes"]) and _is_hidden(m["attributes"])
         path = open_tags[-1].path if open_tags else 0
-        if tag in _BLOCKS or furniture:
+        if tag in _BLOCKS or hint:
             path = _path(path, tag, "" if whole else names)
             if not unseen and not away:
                 page.paths.add(path)
         start = len(page.blocks) + any(map(str.strip, text))  # text before it becomes a block of its own
-        open_tags.append(Element(tag, path, start, away, furniture))
+        open_tags.append(Element(tag, path, start, away, furniture, hint))
         unseen += away
     if not unseen:
         text.append(source[done:])
@@ -179,6 +187,13 @@ def _is_title(tag: str, open_tags: list[Element]) -> bool:
     return tag == "header" and any(e.tag in _ARTICLES for e in open_tags)
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element isn't shown; the word in a value, as in ``overflow: hidden``, doesn't count."""
+    return bool(_NOT_SHOWN.search(attributes)) or (
+        "hidden" in attributes.lower() and bool(_HIDDEN.search(_VALUE.sub("= ", attributes)))
+    )
+
+
 def _host(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
@@ -216,13 +231,37 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def article(page: Page, template: set[int]) -> str:
-    """The page's text without the texts of ``template`` and without page furniture."""
+    """The page's text without the texts of ``template`` and without page furniture.
+
+    Names are only a hint: an element named like furniture is kept if it holds
+    the longest block of the article, and so are others with the same path.
+    """
     kept = [token not in template for token in page.tokens]
-    for _, start, end in page.furniture:
+    for start, end in page.furniture:
         kept[start:end] = [False] * (end - start)
+    if page.hints:
+        sizes = [len(block) * keep for block, keep in zip(page.blocks, kept, strict=True)]
+        longest = _longest(page, sizes)
+        held = {path for path, start, end in page.hints if start <= longest < end}
+        for path, start, end in page.hints:
+            if path not in held:
+                kept[start:end] = [False] * (end - start)
     return "\n".join(block for block, keep in zip(page.blocks, kept, strict=True) if keep)
 
 
+def _longest(page: Page, sizes: list[int]) -> int:
+    """The longest block of the largest article element, or else of the text outside named furniture, if it's enough."""
+    start, end = max(page.articles, key=lambda a: sum(sizes[a[0] : a[1]]), default=(0, 0))
+    if any(sizes[start:end]):
+        return max(range(start, end), key=sizes.__getitem__)
+    outside = sizes.copy()
+    for _, start, end in page.hints:
+        outside[start:end] = [0] * (end - start)
+    if sum(outside) >= MIN_TEXT_SHARE * sum(sizes):
+        sizes = outside
+    return max(range(len(sizes)), key=sizes.__getitem__)
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the article's ``text`` and its length ``n_chars`` for every row of ``pages``.
 

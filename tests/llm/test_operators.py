@@ -210,6 +210,19 @@ def test_copies_of_an_article_are_no_template(spark):
     assert all(len(text.split("\n")) == 4 for text in found[:8])
 
 
+def test_names_alone_hide_no_article(spark):
+    text = " ".join(prose(1, 40))
+    wraps = ['<div class="content no-sidebar">', '<div class="has-sidebar">', '<div class="elementor-widget x">',
+             '<div class="page-widget">', "<form>", '<div style="overflow: hidden">', '<div class="overflow-hidden">']
+    comments = '<div class="comments"><article>First!</article></div>'
+    pages = [f"{w}<article><h1>Title</h1><p>{text}</article>{comments}" for w in wraps[:5]]
+    assert articles(spark, pages) == [f"Title\n{text}"] * 5
+    for wrap in wraps:
+        for page in (f"{wrap}<h1>Title</h1><p>{text}", f"{wrap}<article><h1>Title</h1><p>{text}</article>{comments}"):
+            assert page_text.article(page_text.parse(page), set()) == f"Title\n{text}"
+    assert page_text.article(page_text.parse(f"<p>{text}<div hidden>no</div><div class='ad'>buy</div>"), set()) == text
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     draws = random.Random(1)
