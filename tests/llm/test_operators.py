@@ -223,6 +223,14 @@ def test_names_alone_hide_no_article(spark):
     assert page_text.article(page_text.parse(f"<p>{text}<div hidden>no</div><div class='ad'>buy</div>"), set()) == text
 
 
+def test_headline_and_lead_outside_the_body(spark):
+    body = " ".join(prose(2, 300))
+    page = "<article><h1>Head {0}</h1><p>Lead {0}</p><div class='body'><p>{1} {0}</p></div></article>"
+    assert articles(spark, [page.format(i, body) for i in range(9)]) == [
+        f"Head {i}\nLead {i}\n{body} {i}" for i in range(9)
+    ]
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     draws = random.Random(1)
