@@ -250,7 +250,7 @@ def _log(x: np.ndarray) -> np.ndarray:
 def _finish(lattice: Lattice, key, n_path: int, value: np.ndarray, new: list, old: list) -> Paths:
     """The path of ``new`` decisions after ``old`` ones; ``value`` is each text's perturbed log-probability."""
     text, word, step, node, way = (np.concatenate(x) for x in zip(old, new, strict=True))
-    order = np.argsort((text << 44) | (word << 24) | np.minimum(step, (1 << 24) - 1), kind="stable")
+    order = np.lexsort((step, word, text))
     fresh = np.arange(len(text))[order] >= len(old[0])
     text, word, step, node, way = (x[order] for x in (text, word, step, node, way))
     log_chance = np.log(np.maximum(lattice.chance[node, way], np.float32(1e-30))).astype(np.float64)

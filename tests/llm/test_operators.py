@@ -283,6 +283,16 @@ def test_segmentations_are_drawn_without_replacement(pieces):
     assert abs(np.mean(weights) - 1) < 0.01  # inclusion scores make up for what was left out
 
 
+def test_a_text_of_a_million_words_leaves_the_next_alone(pieces):
+    texts, keys = ["a " * 1_100_000, "then a river"], np.arange(2, dtype=np.uint64)
+    drawn = segmentations.sample(texts, keys, pieces, 2)
+    assert len(drawn) == 4 and all(pieces.decode(ids) == texts[text] for text, _, ids, _, _ in drawn)
+    alone = segmentations.sample(texts[1:], keys[1:], pieces, 2)
+    assert [(ids.tolist(), round(p, 6)) for text, _, ids, p, _ in drawn if text] == [
+        (ids.tolist(), round(p, 6)) for _, _, ids, p, _ in alone
+    ]
+
+
 def test_segmentations_decode_to_the_text(spark, pieces):
     texts = ["Über  uns:\n☃ 漢字 ok", "", None, "x" * 3000, " lead", "a"]
     df = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("sample", F.lit("clash"))
