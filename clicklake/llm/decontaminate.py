@@ -23,6 +23,8 @@ MASKS = ("1001010111", "1111001001", "1100010111")
 MISMATCH = 2
 #: The overlap must score this much, or this share of a short item's words.
 MIN_SCORE, MIN_SHARE = 12, 0.6
+#: An item of up to so many words is also found if this share of all its words is equal, wherever the others are.
+SHORT_ITEM, SHORT_SHARE = 20, 0.8
 #: Seeds of the benchmark that are broadcast at once (about 40 bytes each).
 BROADCAST_SEEDS = 2_000_000
 
@@ -54,12 +56,14 @@ def seeds(df: DataFrame, column: str) -> DataFrame:
 def overlap(item: Column, document: Column, shift: Column) -> Column:
     """The best-scoring stretch of ``item`` against ``document`` moved by ``shift`` words.
 
-    A struct: ``best`` score, ``start`` and ``end`` (item words, end exclusive).
+    A struct: ``best`` score, ``start`` and ``end`` (item words, end exclusive),
+    and ``equal``, the number of equal words in the whole item.
     Equal words count 1, others minus ``MISMATCH``.
     """
     state = F.struct(
         F.lit(0).alias("at"), F.lit(0).alias("score"), F.lit(0).alias("since"),
         F.lit(0).alias("best"), F.lit(0).alias("start"), F.lit(0).alias("end"),
+        F.lit(0).alias("equal"),
     )
 
     def step(s: Column, word: Column) -> Column:
@@ -73,6 +77,7 @@ def overlap(item: Column, document: Column, shift: Column) -> Column:
             F.when(better, score).otherwise(s["best"]).alias("best"),
             F.when(better, since).otherwise(s["start"]).alias("start"),
             F.when(better, s["at"] + 1).otherwise(s["end"]).alias("end"),
+            (s["equal"] + F.when(same, 1).otherwise(0)).alias("equal"),
         )
 
     return F.aggregate(item, state, step)
@@ -109,7 +114,9 @@ def find_overlaps(spark: SparkSession, documents: DataFrame, benchmark: DataFram
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
     ``score``, ``first_word`` and ``n_words`` of the best overlap (words of the
     document, from 0).  An overlap must score ``MIN_SCORE``, or ``MIN_SHARE`` of
-    the words of a shorter item.  Items shorter than a mask are not searched.
+    the words of a shorter item; or ``SHORT_SHARE`` of the words of an item of up to
+    ``SHORT_ITEM`` are equal, and the overlap is the whole item.  Items shorter
+    than a mask are not searched.
     Null texts have no words, rows with a null id have no result, repeated rows
     have one.
     """
@@ -121,14 +128,16 @@ def find_overlaps(spark: SparkSession, documents: DataFrame, benchmark: DataFram
     scored = hits.join(items, "item_id").join(texts, "doc_id").withColumn(
         "overlap", overlap(F.col("item_words"), F.col("doc_words"), F.col("shift"))
     )
-    enough = F.least(F.lit(MIN_SCORE), F.ceil(F.size("item_words") * MIN_SHARE))
+    size, shift = F.size("item_words"), F.col("shift")
+    enough = F.col("overlap.best") >= F.least(F.lit(MIN_SCORE), F.ceil(size * MIN_SHARE))
+    whole = (size <= SHORT_ITEM) & (F.col("overlap.equal") >= size * SHORT_SHARE)
+    start = F.when(enough, F.col("overlap.start")).otherwise(F.greatest(F.lit(0), -shift))
+    end = F.when(enough, F.col("overlap.end")).otherwise(F.least(size, F.size("doc_words") - shift))
     place = F.struct(
-        F.col("overlap.best").alias("score"),
-        (-F.col("overlap.start") - F.col("shift")).alias("before"),
-        (F.col("overlap.end") - F.col("overlap.start")).alias("n_words"),
+        F.col("overlap.best").alias("score"), (-start - shift).alias("before"), (end - start).alias("n_words")
     )
     return (
-        scored.filter(F.col("overlap.best") >= enough)
+        scored.filter(enough | whole)
         .groupBy("doc_id", "item_id")
         .agg(F.max(place).alias("best"))
         .select(

@@ -76,6 +76,16 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontaminate.find_overlaps(spark, spark.createDataFrame([], DOCS), bench).count() == 0
 
 
+def test_short_items_are_found_with_three_words_replaced(spark):
+    item = prose(9, 16)
+    changed = lambda *places: ["other" if i in places else word for i, word in enumerate(item)]
+    docs = [(1, changed(3, 8, 12)), (2, changed(2, 5, 8, 11)), (3, [])]
+    docs = [(i, " ".join(prose(20 + i, 30) + words + prose(30 + i, 30))) for i, words in docs]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_overlaps(spark, spark.createDataFrame(docs, DOCS), bench).collect()
+    assert [(r.doc_id, r.first_word, r.n_words) for r in found] == [(1, 30, 16)]
+
+
 def test_benchmark_parts_give_the_same_hits(spark):
     item = " ".join(prose(8, 40))
     docs = spark.createDataFrame([(1, item)], DOCS)
