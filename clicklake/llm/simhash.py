@@ -108,7 +108,8 @@ def in_descending_order(df: DataFrame, key: str, value: str, buckets: int) -> Da
     if chunks:
         df = df.withColumn("__chunk", F.coalesce(below(F.lit([c[-1] for c in chunks])), F.lit(0)))
         df = df.withColumn("__bounds", F.coalesce(F.get(F.lit(chunks), F.col("__chunk")), none))
-        bucket = F.when(k.isNull(), 0).otherwise(F.col("__chunk") * chunk + below(F.col("__bounds")))
+        number = F.least(F.col("__chunk") * chunk + below(F.col("__bounds")), F.lit(len(bounds)))
+        bucket = F.when(k.isNull(), 0).otherwise(number)
         is_bound = F.coalesce(F.array_contains("__bounds", k), F.lit(False))
     else:
         bucket, is_bound = F.lit(0), F.lit(False)

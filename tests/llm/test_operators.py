@@ -51,6 +51,16 @@ def test_fingerprints_compare_each_text_with_the_next(spark):
     assert rows[7].near_edited > rows[7].near_next
 
 
+@pytest.mark.parametrize("buckets", [1, 5, 8, 32, 200])
+def test_every_text_meets_its_successor_whatever_the_number_of_ranges(spark, buckets):
+    ids = random.Random(5).sample(range(10_000), 1_000)
+    df = spark.createDataFrame([(i, f"text {i}") for i in ids], DOCS)
+    rows = simhash.in_descending_order(df, "doc_id", "text", buckets).filter("not guest").collect()
+    falling = sorted(ids, reverse=True)
+    following = dict(zip(falling, falling[1:] + falling[:1], strict=True))
+    assert {r.doc_id: r.successor for r in rows} == {i: f"text {following[i]}" for i in ids}
+
+
 def test_every_fingerprint_within_the_radius_is_found_once(spark):
     draws = random.Random(3)
     base = [draws.getrandbits(128) for _ in range(20)]
