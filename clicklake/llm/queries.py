@@ -19,7 +19,9 @@ from clicklake.llm import (
     page_text,
     personal_data,
     quality,
+    search,
     segmentations,
+    shards,
     simhash,
     web_archive,
 )
@@ -96,3 +98,17 @@ def sampled_segmentations(spark: SparkSession, root: str, model_file: str | None
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page, without menus, adverts and other page furniture."""
     return page_text.main_text(source(spark, root, "pages"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in one of 40 shards of about equal size; copies of a text share a shard."""
+    placed = shards.shard(spark, source(spark, root, "documents"), "doc_id", "text", 40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),  # adding a shard packs everything anew
+    )
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(spark, source(spark, root, "documents"), source(spark, root, "benchmark"))
