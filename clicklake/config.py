@@ -15,10 +15,8 @@ class RefineConfig:
     rel_error: allowed rank error of that median, as a share of the prices.
     bucket_seconds: sessionization splits each user's timeline into buckets of
         this length; the window runs per user and bucket.
-    hot_user_rows: a user with more rows than this (by a bounded heavy-hitter
-        sketch) gets shorter buckets, holding about ``rows_per_bucket`` rows,
-        so that one very active user is spread over many tasks.
-    hot_users_tracked: how many heavy users the sketch reports.
+    rows_per_bucket: a bucket in which one user has more rows than this is cut
+        into shorter ones, so that a very active user is spread over many tasks.
     rebalance_by_day: before the day-partitioned write, rebalance rows by day so
         that each day is written as files of about the adaptive advisory size.
         Costs one more shuffle of the output; without it every task writes one
@@ -34,9 +32,7 @@ class RefineConfig:
     null_threshold: float = 0.05
     rel_error: float = 0.01
     bucket_seconds: int = 86400
-    hot_user_rows: int = 250_000
     rows_per_bucket: int = 250_000
-    hot_users_tracked: int = 64
     rebalance_by_day: bool = True
     stage_typed: bool = True
     time_format: str = "yyyy-MM-dd HH:mm:ss"

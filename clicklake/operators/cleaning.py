@@ -206,14 +206,9 @@ def price_policy(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05
 
 
 def profile_row(df: DataFrame, col: str = PRICE_COLUMN, threshold: float = 0.05,
-                rel_error: float = 0.01, extra: Mapping[str, Column] | None = None):
-    """Run the policy aggregation, plus any ``extra`` aggregates, and return its one row.
-
-    Only that row reaches the driver.
-    """
-    extra = dict(extra or {})
-    stats = df.agg(*_price_stats(col, rel_error), *[c.alias(n) for n, c in extra.items()])
-    return stats.select(*_policy_columns(threshold), *extra).first()
+                rel_error: float = 0.01):
+    """Run the policy aggregation and return its one row; only that row reaches the driver."""
+    return price_policy(df, col, threshold, rel_error).first()
 
 
 def impute_median(df: DataFrame, col: str = PRICE_COLUMN, rel_error: float = 0.01) -> DataFrame:

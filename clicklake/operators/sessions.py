@@ -9,100 +9,100 @@ per-bucket summary (one row per active user-bucket), so the event rows are
 shuffled once, by ``(user, bucket)``, and a hot user spreads over as many tasks
 as it has active buckets.  The result is the same whatever the bucket length.
 
-Bucket lengths can differ by user: ordinary users get coarse buckets (a day by
-default), which keeps the summary small, while the heavy hitters found by a
-bounded ``approx_top_k`` sketch get buckets sized to hold about
-``rows_per_bucket`` rows each.
+A bucket (a day by default) in which one user has very many events is busy.  Its
+events are counted, second by second, and it is cut into equal parts, as short as
+its densest moment demands; see :func:`busy_buckets`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from clicklake.sources.parquet import read_table, write_table
+from clicklake.workspace import run_dir
+
 BUCKET = "__time_bucket"
+DAY_SECONDS = 86400
+#: At most so many busy buckets are cut up, the fullest ones, so that their list can be broadcast.
+MOST_BUSY = 1_000_000
 _PREV = "__prev_time"
 _INNER_START = "__inner_start"
 _INNER_CUM = "__inner_cum"
 _PREV_LAST = "__prev_bucket_last"
 _FIRST_START = "__first_start"
 _OFFSET = "__sessions_before"
+_WHOLE = "__whole_bucket"
+_PART = "__part_seconds"
 
 
-def heavy_keys_expr(key: str, k: int = 64, tracked: int = 4096) -> Column:
-    """Aggregate: the ``k`` most frequent values of ``key`` with estimated counts.
+def _whole_bucket(time: str, bucket_seconds: int) -> Column:
+    """The second at which the bucket of ``time`` begins; 0 for a missing time."""
+    start = F.floor(F.unix_seconds(F.col(time)) / bucket_seconds) * bucket_seconds
+    return F.coalesce(start, F.lit(0)).cast("long")
 
-    A frequent-items sketch of ``tracked`` entries per task: bounded memory,
-    mergeable, one pass.  It can run inside another aggregation of the same
-    data, such as the silver profile.
-    """
-    return F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(tracked)})")
 
+def busy_buckets(df: DataFrame, key: str = "user_id", time: str = "event_time",
+                 rows_per_bucket: int = 250_000, bucket_seconds: int = DAY_SECONDS) -> DataFrame | None:
+    """How finely to cut the buckets in which a key has over ``rows_per_bucket`` rows.
 
-def hot_bucket_seconds(df: DataFrame, heavy, key: str = "user_id", time: str = "event_time",
-                       hot_rows: int = 250_000, rows_per_bucket: int = 250_000,
-                       default_seconds: int = 86400) -> dict:
-    """Bucket length per heavy key: about ``rows_per_bucket`` rows per bucket.
+    One aggregation counts the rows of every key and bucket; a second one, over
+    the busy buckets alone, counts their seconds.  Each busy bucket gets the
+    longest part, out of a fixed series down to one second, that never holds
+    more than ``rows_per_bucket`` rows.  All busy keys are found, however many
+    there are and however their events bunch up.  Only a single second can stay
+    fuller, as equal times can't be told apart; and, past ``MOST_BUSY`` busy
+    buckets, one that holds less than that fraction of all rows.
 
-    ``heavy`` is the result of ``heavy_keys_expr``: ``(item, count)`` pairs.
-    Keys whose estimated count exceeds ``hot_rows`` are measured exactly by one
-    aggregation over ``df`` restricted to them (at most one row per key comes
-    back): each gets ``own span x rows_per_bucket / rows`` seconds when that is
-    shorter than ``default_seconds``.  A key with all its rows in one second
-    cannot be split further and gets 1 s.  No candidates, no pass.
+    Returns a table for ``add_time_bucket`` and the operators here, or None if
+    no bucket is busy.
     """
-    candidates = [e[0] for e in (heavy or []) if e[0] is not None and e[1] and e[1] > hot_rows]
-    if not candidates:
-        return {}
-    measured = (
-        df.filter(F.col(key).isin(candidates))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("first"), F.max(time).alias("last"))
-        .collect()
+    spark, total = df.sparkSession, Observation("rows")
+    timed = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        key, _whole_bucket(time, bucket_seconds).alias(_WHOLE), F.unix_seconds(time).alias("second")
     )
-    plan = {}
-    for row in measured:
-        if row["n"] <= hot_rows or row["first"] is None:
-            continue
-        span = (row["last"] - row["first"]).total_seconds() + 1.0
-        seconds = max(1, int(span * rows_per_bucket // row["n"]))
-        if seconds < default_seconds:
-            plan[row[key]] = seconds
-    return plan
-
-
-def plan_hot_buckets(df: DataFrame, key: str = "user_id", time: str = "event_time",
-                     hot_rows: int = 250_000, rows_per_bucket: int = 250_000, k: int = 64,
-                     tracked: int = 4096, default_seconds: int = 86400) -> dict:
-    """Return ``{key: bucket_seconds}`` for heavy keys of ``df``.
-
-    One sketch aggregation finds at most ``k`` candidates; only if some exist
-    does a second aggregation measure them (see ``hot_bucket_seconds``).
-    """
-    heavy = df.agg(heavy_keys_expr(key, k, tracked).alias("heavy")).first()[0]
-    return hot_bucket_seconds(df, heavy, key, time, hot_rows, rows_per_bucket, default_seconds)
+    counts = timed.groupBy(key, _WHOLE).agg(F.count("*").alias("rows"))
+    busy = counts.observe(total, F.sum("rows").alias("rows")).filter(F.col("rows") > rows_per_bucket)
+    busy = read_table(spark, write_table(busy, run_dir(spark, "busy_buckets")), None, busy.schema)
+    busy = busy.filter(F.col("rows") > (total.get["rows"] or 0) / MOST_BUSY).select(key, _WHOLE)
+    if busy.isEmpty():
+        return None
+    lengths, length = [], bucket_seconds
+    while length > 1:
+        length = max(1, length // 16)
+        lengths.append(length)
+    seconds = timed.join(F.broadcast(busy), [key, _WHOLE]).groupBy(key, _WHOLE, "second").agg(
+        F.count("*").alias("rows")
+    )
+    parts = seconds.withColumn(_PART, F.explode(F.lit(lengths))).groupBy(
+        key, _WHOLE, _PART, F.floor((F.col("second") - F.col(_WHOLE)) / F.col(_PART)).alias("part")
+    ).agg(F.sum("rows").alias("rows"))
+    fullest = parts.groupBy(key, _WHOLE, _PART).agg(F.max("rows").alias("rows"))
+    cut = fullest.filter((F.col("rows") <= rows_per_bucket) | (F.col(_PART) == 1)).groupBy(key, _WHOLE).agg(
+        F.max(_PART).alias(_PART)
+    )
+    return read_table(spark, write_table(cut, run_dir(spark, "busy_parts")), None, cut.schema)
 
 
-def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = 86400,
-                    hot: Mapping | None = None, key: str = "user_id") -> DataFrame:
-    """Add the bucket number of ``time``: whole bucket lengths since the epoch.
+def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = DAY_SECONDS,
+                    busy: DataFrame | None = None, key: str = "user_id") -> DataFrame:
+    """Add the time bucket of each row, named by the second at which it begins.
 
-    The length is ``bucket_seconds``, or for keys listed in ``hot`` their own
-    length.  The bucket is never NULL (rows without a time, which the session
-    operators leave out, get bucket 0): the optimizer then has no NULL
-    condition to add on one branch of a plan only, so branches that read the
-    same shuffle stay identical and Spark runs that shuffle once.
+    Buckets last ``bucket_seconds``; those in ``busy`` (see ``busy_buckets``)
+    are cut into shorter ones.  The bucket is never NULL (rows without a time,
+    which the session operators leave out, get bucket 0): the optimizer then has
+    no NULL condition to add on one branch of a plan only, so branches that read
+    the same shuffle stay identical and Spark runs that shuffle once.
     """
     if BUCKET in df.columns:
         return df
-    seconds = F.lit(int(bucket_seconds))
-    if hot:
-        lengths = F.create_map(*[x for k, v in hot.items() for x in (F.lit(k), F.lit(int(v)))])
-        seconds = F.coalesce(F.try_element_at(lengths, F.col(key)), seconds)
-    bucket = F.coalesce(F.floor(F.unix_seconds(F.col(time)) / seconds), F.lit(0).cast("long"))
-    return df.withColumn(BUCKET, bucket)
+    whole = _whole_bucket(time, bucket_seconds)
+    if busy is None:
+        return df.withColumn(BUCKET, whole)
+    rows = df.withColumn(_WHOLE, whole).join(F.broadcast(busy), [key, _WHOLE], "left")
+    into = F.coalesce(F.unix_seconds(F.col(time)) - F.col(_WHOLE), F.lit(0))
+    part = F.coalesce(F.floor(into / F.col(_PART)) * F.col(_PART), F.lit(0)).cast("long")
+    return rows.select(*df.columns, (F.col(_WHOLE) + part).alias(BUCKET))
 
 
 def _seconds_between(later, earlier) -> Column:
@@ -119,9 +119,11 @@ def _previous_bucket_last(times: DataFrame, key: str, time: str) -> DataFrame:
     )
 
 
-def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int, daily: bool) -> DataFrame:
     """Per (key, bucket): whether its first event starts a session, and sessions before it.
 
+    With ``daily`` only what precedes on the same day counts.
+
     ``times`` holds only ``(key, bucket, time)``, so the sort it needs is narrow.
     Exact repeats of a row never change where sessions start (a repeat is 0 s
     after its twin), so the times may come from rows before deduplication.
@@ -129,7 +131,8 @@ def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int) ->
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     prev = F.lag(time).over(in_bucket)
     inner = (prev.isNotNull() & (_seconds_between(F.col(time), prev) > gap_seconds)).cast("int")
-    per_user = Window.partitionBy(key).orderBy(BUCKET)
+    day = [F.floor(F.col(BUCKET) / DAY_SECONDS)] if daily else []
+    per_user = Window.partitionBy(key, *day).orderBy(BUCKET)
     before = per_user.rowsBetween(Window.unboundedPreceding, -1)
     return (
         times.withColumn("__inner_flag", inner)
@@ -154,15 +157,15 @@ def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int) ->
 
 
 def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
-              gap_col: str = "gap_sec", bucket_seconds: int = 86400,
-              hot: Mapping | None = None) -> DataFrame:
+              gap_col: str = "gap_sec", bucket_seconds: int = DAY_SECONDS,
+              busy: DataFrame | None = None) -> DataFrame:
     """Add whole seconds since the key's previous event in time order (NULL for its first).
 
     Among rows with equal times, the first gets the gap to the earlier time and
     the rest 0.  Rows with a NULL key or time are left out.
     """
     base = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-    events = add_time_bucket(base, time, bucket_seconds, hot, key)
+    events = add_time_bucket(base, time, bucket_seconds, busy, key)
     edges = _previous_bucket_last(events.select(key, BUCKET, time), key, time)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     out = events.withColumn(_PREV, F.lag(time).over(in_bucket)).join(edges, [key, BUCKET])
@@ -172,30 +175,31 @@ def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
     return out.select(*[c for c in df.columns if c != BUCKET], gap_col)
 
 
-def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
-               gap_seconds: int = 1800, bucket_seconds: int = 86400,
-               id_col: str = "session_id", keep_bucket: bool = False,
-               hot: Mapping | None = None, times: DataFrame | None = None) -> DataFrame:
-    """Number each key's sessions and add ``id_col`` = ``<key>_<n>``, n from 1.
+def number_sessions(df: DataFrame, key: str = "user_id", time: str = "event_time",
+                    gap_seconds: int = 1800, bucket_seconds: int = DAY_SECONDS,
+                    name: str = "session", busy: DataFrame | None = None,
+                    times: DataFrame | None = None, daily: bool = False) -> DataFrame:
+    """Add ``name``, the number of each row's session among those of its key, from 1.
 
     A session starts at the key's first event and at every event more than
     ``gap_seconds`` after the previous one (a gap of exactly ``gap_seconds``
     stays in the session).  Rows with equal times share a session; sessions
     cross midnight and have no length limit.  Session numbers count over the
-    whole input.  Rows with a NULL key or time are left out.
+    whole input, or, if ``daily``, anew from each day's first event.  Rows with
+    a NULL key or time are left out.
 
     If ``df`` already carries the bucket column and is partitioned by
     ``(key, bucket)`` — as silver arranges it, to deduplicate in the same
-    shuffle — no further exchange of the event rows is planned.  ``hot`` gives
-    heavy keys their own bucket length (see ``plan_hot_buckets``).  ``times``
-    may supply the bucketed rows the per-bucket summary is built from, such as
-    ``df`` before deduplication, so that branch reads the shared shuffle
-    without repeating the deduplication.
+    shuffle — no further exchange of the event rows is planned.  ``busy`` cuts
+    busy buckets up (see ``busy_buckets``).  ``times`` may supply the bucketed
+    rows the per-bucket summary is built from, such as ``df`` before
+    deduplication, so that branch reads the shared shuffle without repeating the
+    deduplication.
     """
     base = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-    events = add_time_bucket(base, time, bucket_seconds, hot, key)
+    events = add_time_bucket(base, time, bucket_seconds, busy, key)
     summary_rows = events if times is None else times
-    summary = _bucket_summary(summary_rows.select(key, BUCKET, time), key, time, gap_seconds)
+    summary = _bucket_summary(summary_rows.select(key, BUCKET, time), key, time, gap_seconds, daily)
 
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -207,11 +211,19 @@ def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
     ).withColumn(_INNER_CUM, F.sum(_INNER_START).over(running))
 
     number = F.col(_OFFSET) + F.col(_FIRST_START) + F.col(_INNER_CUM)
-    out = events.join(summary, [key, BUCKET]).withColumn(
-        id_col, F.concat_ws("_", F.col(key).cast("string"), number.cast("string"))
+    return events.join(summary, [key, BUCKET]).select(
+        *[c for c in df.columns if c != BUCKET], number.alias(name)
     )
-    cols = [c for c in df.columns if c != BUCKET] + ([BUCKET] if keep_bucket else [])
-    return out.select(*cols, id_col)
+
+
+def sessionize(df: DataFrame, key: str = "user_id", time: str = "event_time",
+               gap_seconds: int = 1800, bucket_seconds: int = DAY_SECONDS,
+               id_col: str = "session_id", busy: DataFrame | None = None,
+               times: DataFrame | None = None) -> DataFrame:
+    """Add ``id_col`` = ``<key>_<n>``, where n is the session's number (see ``number_sessions``)."""
+    numbered = number_sessions(df, key, time, gap_seconds, bucket_seconds, "__session", busy, times)
+    label = F.concat_ws("_", F.col(key).cast("string"), F.col("__session").cast("string"))
+    return numbered.withColumn(id_col, label).drop("__session")
 
 
 def session_spans(df: DataFrame, key: str = "user_id", time: str = "event_time",

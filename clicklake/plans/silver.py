@@ -5,9 +5,9 @@ fill unknown text, deduplicate, sessionize, stamp.  The price policy therefore
 counts repeated rows, and rows that differ only by a missing versus ``unknown``
 brand merge in deduplication.
 
-Plan: the price policy and the heavy users come from one aggregation pass
-(the typed rows are written to the shared folder before it, so the raw text is
-parsed once and a lost executor costs no parsing).
+Plan: the price policy comes from one aggregation pass and users' busy days from
+a second, narrow one (the typed rows are written to the shared folder before, so
+the raw text is parsed once and a lost executor costs no parsing).
 Whole event rows are then shuffled once, by ``(user_id, time bucket)``:
 deduplication and the session windows both run on that partitioning, and a
 very active user is spread over many tasks.  The per-bucket session summary
@@ -32,8 +32,7 @@ from clicklake.operators.cleaning import (
 from clicklake.operators.sessions import (
     BUCKET,
     add_time_bucket,
-    heavy_keys_expr,
-    hot_bucket_seconds,
+    busy_buckets,
     sessionize,
 )
 from clicklake.plans.runlog import Marks, log_run, mark
@@ -58,11 +57,9 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
            ingested_at: datetime | str | None = None) -> DataFrame:
     """Raw text events (nine columns, in order) to silver events.
 
-    One profiling aggregation runs first and returns a single row to the
-    driver: the missing-price policy and, from a bounded heavy-hitter sketch,
-    the users that may need shorter session buckets (measured by a second,
-    small aggregation only if there are any).  Everything after it is a lazy
-    plan.  With ``config.stage_typed`` both passes read the typed rows from a
+    One profiling aggregation runs first and returns the missing-price policy
+    to the driver; if there are enough rows for any user to have a busy day,
+    those are measured next.  Everything after it is a lazy plan.  With ``config.stage_typed`` both passes read the typed rows from a
     table under the shared folder, which stays until that folder is cleared.
     """
     typed = type_events(bind_by_position(raw), config.time_format, config.time_suffix)
@@ -70,15 +67,13 @@ def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
     if config.stage_typed:
         staged = write_table(kept, run_dir(raw.sparkSession, "typed_events"))
         kept = read_table(raw.sparkSession, staged, None, kept.schema)
-    profile = profile_row(
-        kept, PRICE_COLUMN, config.null_threshold, config.rel_error,
-        extra={"heavy": heavy_keys_expr("user_id", config.hot_users_tracked)},
-    )
-    hot = hot_bucket_seconds(kept, profile["heavy"], "user_id", "event_time",
-                             config.hot_user_rows, config.rows_per_bucket, config.bucket_seconds)
+    profile = profile_row(kept, PRICE_COLUMN, config.null_threshold, config.rel_error)
+    busy = None
+    if profile["rows"] > config.rows_per_bucket:
+        busy = busy_buckets(kept, "user_id", "event_time", config.rows_per_bucket, config.bucket_seconds)
     priced = apply_price_policy(kept, profile["policy"], profile["fill_value"], PRICE_COLUMN)
     filled = fill_text(priced, TEXT_FILL_COLUMNS, config.fill_value)
-    bucketed = add_time_bucket(filled, "event_time", config.bucket_seconds, hot, "user_id")
+    bucketed = add_time_bucket(filled, "event_time", config.bucket_seconds, busy, "user_id")
     shuffled = bucketed.repartition("user_id", BUCKET)
     unique = shuffled.dropDuplicates()
     sessions = sessionize(

@@ -12,8 +12,8 @@ from clicklake.queries.sql import long_only, sessions_of, time_only
 def event_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since the same user's previous refined event (NULL for the first)."""
     events = source(spark, root, "refined_events").select("user_id", "event_time")
-    hot = ops.plan_hot_buckets(events)
-    return ops.with_gaps(events, "user_id", "event_time", "gap_sec", hot=hot)
+    busy = ops.busy_buckets(events)
+    return ops.with_gaps(events, "user_id", "event_time", "gap_sec", busy=busy)
 
 
 USER_EVENT_GAPS_SQL = """
@@ -35,8 +35,8 @@ def _timed_users(spark: SparkSession, root: str) -> DataFrame:
 def sessionize(spark: SparkSession, root: str) -> DataFrame:
     """Each raw event with a valid user and time, labelled with its 30-minute-gap session."""
     events = _timed_users(spark, root)
-    hot = ops.plan_hot_buckets(events)
-    return ops.sessionize(events, "user_id", "event_time", 1800, hot=hot)
+    busy = ops.busy_buckets(events)
+    return ops.sessionize(events, "user_id", "event_time", 1800, busy=busy)
 
 
 _TIMED_USERS = f"""
@@ -52,8 +52,8 @@ SELECT * FROM ({_TIMED_USERS}) AS t WHERE user_id IS NOT NULL AND event_time IS
 def session_spans(spark: SparkSession, root: str) -> DataFrame:
     """One row per 30-minute-gap session of the raw events: start, end, rows, length."""
     events = _timed_users(spark, root)
-    hot = ops.plan_hot_buckets(events)
-    return ops.session_spans(ops.sessionize(events, "user_id", "event_time", 1800, hot=hot))
+    busy = ops.busy_buckets(events)
+    return ops.session_spans(ops.sessionize(events, "user_id", "event_time", 1800, busy=busy))
 
 
 SESSION_SPANS_SQL = f"""

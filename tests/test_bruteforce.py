@@ -56,16 +56,18 @@ def _brute_gaps(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("seed,bucket_seconds,hot_every", [
-    (1, 86400, 0), (2, 3600, 0), (3, 60, 0), (4, 86400, 3), (5, 600, 2),
+@pytest.mark.parametrize("seed,bucket_seconds,rows_per_bucket", [
+    (1, 86400, None), (2, 3600, None), (3, 60, None), (4, 86400, 3), (5, 600, 2), (6, 86400, 1), (7, 7 * 86400, 5),
 ])
-def test_sessions_and_gaps_match_brute_force(spark, seed, bucket_seconds, hot_every):
+def test_sessions_and_gaps_match_brute_force(spark, seed, bucket_seconds, rows_per_bucket):
     rows = _random_events(seed)
     df = spark.createDataFrame(rows, "user_id long, event_time timestamp").repartition(5)
-    hot = {u: 1 + (u * 37) % 900 for u in range(1, 121) if hot_every and u % hot_every == 0}
-    got = sessions.sessionize(df, bucket_seconds=bucket_seconds, hot=hot).collect()
+    busy = None
+    if rows_per_bucket:
+        busy = sessions.busy_buckets(df, rows_per_bucket=rows_per_bucket, bucket_seconds=bucket_seconds)
+    got = sessions.sessionize(df, bucket_seconds=bucket_seconds, busy=busy).collect()
     assert sorted(tuple(r) for r in got) == _brute_sessions(rows)
-    gaps = sessions.with_gaps(df, bucket_seconds=bucket_seconds, hot=hot).collect()
+    gaps = sessions.with_gaps(df, bucket_seconds=bucket_seconds, busy=busy).collect()
     assert sorted((tuple(r) for r in gaps), key=repr) == _brute_gaps(rows)
 
 

@@ -99,19 +99,40 @@ def test_silver_is_the_same_when_heavy_users_get_short_buckets(spark):
     from clicklake.config import RefineConfig
 
     raw = source(spark, data_dir("sf0.001"), "shop_events")
-    plain = refine(raw, RefineConfig(hot_user_rows=10**12), ingested_at="2024-11-02 00:00:00")
-    split = refine(raw, RefineConfig(hot_user_rows=5, rows_per_bucket=3),
-                   ingested_at="2024-11-02 00:00:00")
+    plain = refine(raw, RefineConfig(rows_per_bucket=10**12), ingested_at="2024-11-02 00:00:00")
+    split = refine(raw, RefineConfig(rows_per_bucket=3), ingested_at="2024-11-02 00:00:00")
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
 
 
-def test_heavy_key_plan_gives_short_buckets_to_busy_keys(spark):
-    df = _many_users(spark, 3)
-    plan = sessions.plan_hot_buckets(df, hot_rows=50, rows_per_bucket=10)
-    assert set(plan) == {1, 2, 3, 4, 5}
-    assert all(1 <= v < 20000 for v in plan.values())
-    assert sorted(map(tuple, sessions.sessionize(df, hot=plan).collect())) == \
-        sorted(map(tuple, sessions.sessionize(df).collect()))
+def test_many_busy_users_and_a_burst_fill_no_bucket(spark):
+    """200 heavy users, one with half of its events in one hour: every bucket stays below the target."""
+    target = 40
+    events = spark.range(200 * 300).select(
+        (F.col("id") % 200).alias("user_id"),
+        F.timestamp_seconds(
+            1727740800 + F.when((F.col("id") % 200 == 7) & (F.col("id") % 400 == 7), 7200 + F.col("id") % 3001)
+            .otherwise(F.pmod(F.xxhash64("id"), F.lit(3 * 86400)))
+        ).alias("event_time"),
+    )
+    busy = sessions.busy_buckets(events, rows_per_bucket=target)
+    assert busy.select("user_id").distinct().count() == 200
+    buckets = sessions.add_time_bucket(events, busy=busy).groupBy("user_id", sessions.BUCKET).count()
+    assert buckets.agg(F.max("count")).first()[0] <= target
+    assert sorted(map(tuple, sessions.sessionize(events, busy=busy).collect())) == \
+        sorted(map(tuple, sessions.sessionize(events).collect()))
+
+
+def test_only_busy_buckets_are_cut(spark):
+    base = datetime(2024, 10, 1)
+    rows = [(1, base + timedelta(seconds=i)) for i in range(400)]          # busy for minutes
+    rows += [(2, base + timedelta(days=i % 30, seconds=i)) for i in range(300)]  # spread out
+    rows += [(3, base + timedelta(days=1))] * 500                          # a single moment
+    df = spark.createDataFrame(rows, "user_id long, event_time timestamp")
+    parts = {(r[0], r[1]): r[2] for r in sessions.busy_buckets(df, rows_per_bucket=100).collect()}
+    start = 1727740800
+    assert parts == {(1, start): 21, (3, start + 86400): 1}
+    assert sessions.busy_buckets(df, rows_per_bucket=1000) is None
+    assert sessions.busy_buckets(df.limit(0)) is None
 
 
 def test_rebalanced_silver_write_keeps_rows_and_writes_fewer_files(spark, tmp_path):
@@ -132,17 +153,3 @@ def test_rebalanced_silver_write_keeps_rows_and_writes_fewer_files(spark, tmp_pa
         counts[flag] = (files, rows)
     assert counts[True][1] == counts[False][1]
     assert counts[True][0] <= counts[False][0]
-
-
-def test_heavy_keys_get_short_buckets_from_their_own_span(spark):
-    base = datetime(2024, 10, 1)
-    rows = [(1, base + timedelta(seconds=i)) for i in range(400)]          # busy for minutes
-    rows += [(2, base + timedelta(days=i % 30, seconds=i)) for i in range(300)]  # spread out
-    rows += [(3, base)] * 5
-    df = spark.createDataFrame(rows, "user_id long, event_time timestamp")
-    heavy = [(1, 400), (2, 300), (3, 5)]
-    plan = sessions.hot_bucket_seconds(df, heavy, hot_rows=100, rows_per_bucket=50,
-                                       default_seconds=86400)
-    assert set(plan) == {1}
-    assert plan[1] == 400 * 50 // 400
-    assert sessions.hot_bucket_seconds(df, [(3, 5)], hot_rows=100) == {}
