@@ -119,10 +119,12 @@ def _previous_bucket_last(times: DataFrame, key: str, time: str) -> DataFrame:
     )
 
 
-def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int, daily: bool) -> DataFrame:
+def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int,
+                    daily: bool, openings: DataFrame | None) -> DataFrame:
     """Per (key, bucket): whether its first event starts a session, and sessions before it.
 
-    With ``daily`` only what precedes on the same day counts.
+    With ``daily`` or ``openings`` only what precedes on the same day counts; the
+    latter tell with which number each key's day begins.
 
     ``times`` holds only ``(key, bucket, time)``, so the sort it needs is narrow.
     Exact repeats of a row never change where sessions start (a repeat is 0 s
@@ -131,10 +133,10 @@ def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int, dai
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     prev = F.lag(time).over(in_bucket)
     inner = (prev.isNotNull() & (_seconds_between(F.col(time), prev) > gap_seconds)).cast("int")
-    day = [F.floor(F.col(BUCKET) / DAY_SECONDS)] if daily else []
-    per_user = Window.partitionBy(key, *day).orderBy(BUCKET)
+    day = F.to_date(F.timestamp_seconds(BUCKET))
+    per_user = Window.partitionBy(key, *([day] if daily or openings else [])).orderBy(BUCKET)
     before = per_user.rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    summary = (
         times.withColumn("__inner_flag", inner)
         .groupBy(key, BUCKET)
         .agg(
@@ -154,6 +156,12 @@ def _bucket_summary(times: DataFrame, key: str, time: str, gap_seconds: int, dai
         )
         .select(key, BUCKET, _FIRST_START, _OFFSET)
     )
+    if openings is None:
+        return summary
+    opening = openings.select(key, F.col("event_date").alias("__day"), "opening")
+    return summary.withColumn("__day", day).join(opening, [key, "__day"]).select(
+        key, BUCKET, _FIRST_START, (F.col(_OFFSET) + F.col("opening") - 1).alias(_OFFSET)
+    )
 
 
 def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
@@ -178,15 +186,19 @@ def with_gaps(df: DataFrame, key: str = "user_id", time: str = "event_time",
 def number_sessions(df: DataFrame, key: str = "user_id", time: str = "event_time",
                     gap_seconds: int = 1800, bucket_seconds: int = DAY_SECONDS,
                     name: str = "session", busy: DataFrame | None = None,
-                    times: DataFrame | None = None, daily: bool = False) -> DataFrame:
+                    times: DataFrame | None = None, daily: bool = False,
+                    openings: DataFrame | None = None) -> DataFrame:
     """Add ``name``, the number of each row's session among those of its key, from 1.
 
     A session starts at the key's first event and at every event more than
     ``gap_seconds`` after the previous one (a gap of exactly ``gap_seconds``
     stays in the session).  Rows with equal times share a session; sessions
-    cross midnight and have no length limit.  Session numbers count over the
-    whole input, or, if ``daily``, anew from each day's first event.  Rows with
-    a NULL key or time are left out.
+    cross midnight and have no length limit.  Rows with a NULL key or time are
+    left out.
+
+    Session numbers count over the whole input; if ``daily``, anew from each
+    day's first event; with ``openings``, whose rows give the number of each
+    key's first session on each ``event_date``, from there.
 
     If ``df`` already carries the bucket column and is partitioned by
     ``(key, bucket)`` — as silver arranges it, to deduplicate in the same
@@ -199,7 +211,7 @@ def number_sessions(df: DataFrame, key: str = "user_id", time: str = "event_time
     base = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
     events = add_time_bucket(base, time, bucket_seconds, busy, key)
     summary_rows = events if times is None else times
-    summary = _bucket_summary(summary_rows.select(key, BUCKET, time), key, time, gap_seconds, daily)
+    summary = _bucket_summary(summary_rows.select(key, BUCKET, time), key, time, gap_seconds, daily, openings)
 
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(time)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklake.operators.analytics import funnel
 from clicklake.plans.gold import publish
+from clicklake.plans.increments import add_landing
 from clicklake.plans.quarantine import set_aside
 from clicklake.plans.silver import read_silver, refine, run_silver
 from clicklake.queries import source
@@ -79,3 +81,13 @@ def gold_publish(spark: SparkSession, root: str) -> DataFrame:
 
 # Rows of each published gold table.
 GOLD_TABLE_ROWS_SQL = _gold_rows_sql()
+
+
+def silver_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Silver events built up one landing day at a time, each run refining only what its landing changes."""
+    out = run_dir(spark, "silver_incremental")
+    landings = source(spark, root, "daily_landings")
+    for day in sorted(row.landed_on for row in landings.select("landed_on").distinct().collect()):
+        landed = landings.filter(F.col("landed_on") == F.lit(day)).select(*RAW_COLUMNS)
+        add_landing(spark, landed, day, f"{out}/silver", f"{out}/state")
+    return read_silver(spark, f"{out}/silver").select(*SILVER_COLUMNS)

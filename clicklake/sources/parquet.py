@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +55,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return path
 
 
+def replace_days(df: DataFrame, path: str, emptied: Iterable[date] = (), partition: str = "event_date") -> None:
+    """Replace the day folders that ``df`` has rows for, and empty those of ``emptied``; others stay untouched."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    nothing = df.drop(partition).limit(0)
+    for day in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition}={day}")
+
+
+def read_if_any(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like ``read_table``, but a dataset that was never written reads as an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def partition_counts(spark: SparkSession, path: str, partition: str = "event_date",
                      schema: T.StructType | None = None) -> DataFrame:
     """Rows per partition directory of a dataset, read back from storage."""
