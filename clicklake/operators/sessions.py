@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from clicklake.sources.parquet import read_table, write_table
-from clicklake.workspace import run_dir
+from clicklake.sources.parquet import stage
 
 BUCKET = "__time_bucket"
 DAY_SECONDS = 86400
@@ -57,13 +56,13 @@ def busy_buckets(df: DataFrame, key: str = "user_id", time: str = "event_time",
     Returns a table for ``add_time_bucket`` and the operators here, or None if
     no bucket is busy.
     """
-    spark, total = df.sparkSession, Observation("rows")
+    total = Observation("rows")
     timed = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
         key, _whole_bucket(time, bucket_seconds).alias(_WHOLE), F.unix_seconds(time).alias("second")
     )
     counts = timed.groupBy(key, _WHOLE).agg(F.count("*").alias("rows"))
     busy = counts.observe(total, F.sum("rows").alias("rows")).filter(F.col("rows") > rows_per_bucket)
-    busy = read_table(spark, write_table(busy, run_dir(spark, "busy_buckets")), None, busy.schema)
+    busy = stage(busy, "busy_buckets")
     busy = busy.filter(F.col("rows") > (total.get["rows"] or 0) / MOST_BUSY).select(key, _WHOLE)
     if busy.isEmpty():
         return None
@@ -81,7 +80,7 @@ def busy_buckets(df: DataFrame, key: str = "user_id", time: str = "event_time",
     cut = fullest.filter((F.col("rows") <= rows_per_bucket) | (F.col(_PART) == 1)).groupBy(key, _WHOLE).agg(
         F.max(_PART).alias(_PART)
     )
-    return read_table(spark, write_table(cut, run_dir(spark, "busy_parts")), None, cut.schema)
+    return stage(cut, "busy_parts")
 
 
 def add_time_bucket(df: DataFrame, time: str = "event_time", bucket_seconds: int = DAY_SECONDS,

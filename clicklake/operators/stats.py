@@ -7,8 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklake.sources.parquet import read_table, write_table
-from clicklake.workspace import run_dir
+from clicklake.sources.parquet import stage
 
 _VALUE = "__value"
 
@@ -65,11 +64,10 @@ def median_of(df: DataFrame, col: str = "price", rel_error: float = 0.01) -> Dat
     if rel_error > 0:
         median = approx_median_expr(_VALUE, rel_error)
         return values.agg(median.cast("double").alias("median"), F.count(_VALUE).alias("values"))
-    spark = df.sparkSession
     counts = values.filter(F.col(_VALUE).isNotNull()).groupBy(F.col(_VALUE).cast("double").alias("value")).agg(
         F.count("*").alias("rows")
     )
-    counts = read_table(spark, write_table(counts, run_dir(spark, "value_counts")), None, counts.schema)
+    counts = stage(counts, "value_counts")
     total = counts.agg(F.sum("rows")).first()[0] or 0
     median = value_at(counts, (total + 1) // 2) if total else None
-    return spark.createDataFrame([(median, total)], "median double, values long")
+    return df.sparkSession.createDataFrame([(median, total)], "median double, values long")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicklake.plans.runlog import Marks, log_run, mark
 from clicklake.schemas import RAW_COLUMNS
 from clicklake.sources.csv import read_csv, read_raw_csv, write_csv
+from clicklake.sources.parquet import clear
 
 
 def ingest(spark: SparkSession, landing: str, bronze: str, run_log: str | None = None,
@@ -22,10 +23,12 @@ def ingest(spark: SparkSession, landing: str, bronze: str, run_log: str | None =
     """
     marks: Marks = []
     mark(marks)
-    rows = read_raw_csv(spark, landing, RAW_COLUMNS)
+    made: list[str] = []
+    rows = read_raw_csv(spark, landing, RAW_COLUMNS, made=made)
     mark(marks, "read_raw")
     seen = Observation("bronze_rows")
     write_csv(rows.observe(seen, F.count(F.lit(1)).alias("rows")), bronze)
+    clear(spark, made)
     mark(marks, "write_bronze")
     if run_log:
         log_run(spark, run_log, "ingest_raw", label, marks)
@@ -34,4 +37,4 @@ def ingest(spark: SparkSession, landing: str, bronze: str, run_log: str | None =
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     """Bronze rows as nine text columns bound by position."""
-    return read_csv(spark, bronze, RAW_COLUMNS, blank_lines=False)  # every row has its commas
+    return read_csv(spark, bronze, RAW_COLUMNS)

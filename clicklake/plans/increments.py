@@ -41,8 +41,7 @@ from clicklake.schemas import (
     TEXT_FILL_COLUMNS,
     TYPED_EVENT_SCHEMA,
 )
-from clicklake.sources.parquet import read_if_any, read_table, replace_days, write_table
-from clicklake.workspace import run_dir
+from clicklake.sources.parquet import clear, read_if_any, read_table, replace_days, stage, write_table
 
 EVENTS = T.StructType(TYPED_EVENT_SCHEMA.fields).add("landed_on", "date").add("event_date", "date")
 PRICES = T.StructType().add("value", "double").add("rows", "long").add("landed_on", "date")
@@ -56,22 +55,17 @@ RUNS = (
 )
 
 
-def _staged(df: DataFrame, name: str) -> DataFrame:
-    path = write_table(df, run_dir(df.sparkSession, name))
-    return read_table(df.sparkSession, path, None, df.schema)
-
-
 def _days(df: DataFrame) -> set[date]:
     return {row.event_date for row in df.select("event_date").distinct().collect()}
 
 
-def price_policy(prices: DataFrame, config: RefineConfig, last_fill: float | None) -> tuple[str, float | None]:
+def price_policy(prices: DataFrame, config: RefineConfig, last_fill: float | None, made: list[str]) -> tuple[str, float | None]:
     """The policy for missing prices, and the fill value, from how often each price occurred.
 
     The last fill value stays as long as its rank is close enough to the median's:
     then no filled row has to be written again.
     """
-    counts = _staged(prices.groupBy("value").agg(F.sum("rows").alias("rows")), "price_counts")
+    counts = stage(prices.groupBy("value").agg(F.sum("rows").alias("rows")), "price_counts", made)
     below, equal = F.col("value") < F.lit(last_fill), F.col("value") == F.lit(last_fill)
     rows, nulls, below, equal = (n or 0 for n in counts.agg(
         F.sum("rows"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))),
@@ -117,11 +111,11 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
     runs = [r for r in read_if_any(spark, f"{state}/runs", RUNS).collect()]
     finished = [r for r in runs if r.finished and r.landed_on != landed_on]
     last = max(finished, key=lambda r: r.landed_on, default=None)
-    columns = [*RAW_COLUMNS, "event_date"]
+    columns, made = [*RAW_COLUMNS, "event_date"], []
 
     typed = type_events(bind_by_position(raw), config.time_format, config.time_suffix)
     typed = fill_text(require(typed, REQUIRED_COLUMNS), TEXT_FILL_COLUMNS, config.fill_value)
-    arrived = _staged(typed.withColumn("event_date", F.to_date("event_time")), "arrived_events")
+    arrived = stage(typed.withColumn("event_date", F.to_date("event_time")), "arrived_events", made)
     prices = arrived.groupBy(F.col(PRICE_COLUMN).alias("value")).agg(F.count("*").alias("rows"))
     write_table(prices, f"{state}/prices/landed_on={landed_on}")
     earlier = read_if_any(spark, f"{state}/events", EVENTS).filter(F.col("landed_on") < F.lit(landed_on))
@@ -130,7 +124,8 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
     write_table(new, f"{state}/events/landed_on={landed_on}", ["event_date"])
 
     events = read_if_any(spark, f"{state}/events", EVENTS)
-    policy, fill = price_policy(read_table(spark, f"{state}/prices", None, PRICES), config, last and last.fill_value)
+    prices = read_table(spark, f"{state}/prices", None, PRICES)
+    policy, fill = price_policy(prices, config, last and last.fill_value, made)
     changed = _days(events.filter(~F.col("landed_on").isin([r.landed_on for r in finished])))
     changed |= {day for r in runs if r not in finished for day in r.days}
     if last and (policy, fill) != (last.policy, last.fill_value):
@@ -151,7 +146,7 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
     )
     unchanged = read_if_any(spark, f"{state}/visits", VISITS).filter(~F.col("event_date").isin(changed))
     visits = unchanged.withColumnRenamed("opening", "was").unionByName(counted, allowMissingColumns=True)
-    visits = _staged(user_days(visits, config.gap_seconds), "visits")
+    visits = stage(user_days(visits, config.gap_seconds), "visits", made)
     days = changed | _days(visits.filter(F.col("was") != F.col("opening")))
     visits = visits.filter(F.col("event_date").isin(days)).drop("was")
     emptied = days - _days(visits)
@@ -167,4 +162,5 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
     replace_days(stamped.hint("rebalance", "event_date"), silver, emptied)
     replace_days(visits.hint("rebalance", "event_date"), f"{state}/visits", emptied)
     _note(spark, state, landed_on, True, policy, fill, days)
+    clear(spark, made)
     return sorted(days)

@@ -44,8 +44,7 @@ from clicklake.schemas import (
     SILVER_STORED_SCHEMA,
     TEXT_FILL_COLUMNS,
 )
-from clicklake.sources.parquet import read_table, write_table
-from clicklake.workspace import run_dir
+from clicklake.sources.parquet import clear, read_table, stage, write_table
 
 
 def bind_by_position(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
@@ -54,19 +53,19 @@ def bind_by_position(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 
 
 def refine(raw: DataFrame, config: RefineConfig = RefineConfig(),
-           ingested_at: datetime | str | None = None) -> DataFrame:
+           ingested_at: datetime | str | None = None, made: list[str] | None = None) -> DataFrame:
     """Raw text events (nine columns, in order) to silver events.
 
     One profiling aggregation runs first and returns the missing-price policy
     to the driver; if there are enough rows for any user to have a busy day,
     those are measured next.  Everything after it is a lazy plan.  With ``config.stage_typed`` both passes read the typed rows from a
-    table under the shared folder, which stays until that folder is cleared.
+    table under the shared folder; its path is added to ``made``, to be cleared
+    once the result is written.
     """
     typed = type_events(bind_by_position(raw), config.time_format, config.time_suffix)
     kept = require(typed, REQUIRED_COLUMNS)
     if config.stage_typed:
-        staged = write_table(kept, run_dir(raw.sparkSession, "typed_events"))
-        kept = read_table(raw.sparkSession, staged, None, kept.schema)
+        kept = stage(kept, "typed_events", made)
     profile = profile_row(kept, PRICE_COLUMN, config.null_threshold, config.rel_error)
     busy = None
     if profile["rows"] > config.rows_per_bucket:
@@ -99,11 +98,13 @@ def run_silver(spark: SparkSession, raw: DataFrame, silver: str,
     """
     marks: Marks = []
     mark(marks)
-    events = refine(raw, config, ingested_at)
+    made: list[str] = []
+    events = refine(raw, config, ingested_at, made)
     mark(marks, "profile_and_plan")
     if config.rebalance_by_day:
         events = events.hint("rebalance", "event_date")
     write_table(events, silver, partition_by=["event_date"])
+    clear(spark, made)
     mark(marks, "write_silver")
     if run_log:
         log_run(spark, run_log, "refine_events", label, marks)

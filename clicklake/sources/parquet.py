@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicklake.workspace import run_dir
+
 
 def read_table(spark: SparkSession, path: str, date_partition: str | None = "event_date",
                schema: T.StructType | None = None) -> DataFrame:
@@ -73,6 +75,23 @@ def read_if_any(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
+    """``df``, computed once, written to a fresh folder of the shared storage and read back.
+
+    The folder's path is added to ``made``, for ``clear`` to free once it is no longer needed.
+    """
+    path = write_table(df, run_dir(df.sparkSession, name))
+    if made is not None:
+        made.append(path)
+    return read_table(df.sparkSession, path, None, df.schema)
+
+
+def clear(spark: SparkSession, made: list[str]) -> None:
+    """Frees the space of staged tables by replacing their rows with none."""
+    while made:
+        spark.range(0).write.mode("overwrite").parquet(made.pop())
+
+
 def partition_counts(spark: SparkSession, path: str, partition: str = "event_date",
                      schema: T.StructType | None = None) -> DataFrame:
     """Rows per partition directory of a dataset, read back from storage."""

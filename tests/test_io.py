@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicklake.schemas import RAW_COLUMNS
 from clicklake.sources.audit import audit_headers
 from clicklake.sources.catalog import register_tables, table_row_counts
-from clicklake.sources.csv import append_csv, read_csv, read_raw_csv, write_csv
+from clicklake.sources.csv import append_csv, read_csv, read_landed_csv, read_raw_csv, write_csv
 from clicklake.sources.parquet import partition_counts, read_table, write_table
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -63,7 +63,7 @@ def test_raw_reader_names_fields_from_each_header(spark, tmp_path):
 
 def test_positional_reader_ignores_header_names(spark, tmp_path):
     folder = _landing(tmp_path)
-    df = read_csv(spark, folder, with_source=True)
+    df = read_landed_csv(spark, folder, with_source=True)
     b = df.filter(F.col("source_file").endswith("b.csv")).filter(F.col("event_type") == "purchase").first()
     assert (b.category_code, b.brand) == ("zeta", "b.c")
     assert df.count() == 6

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from datetime import datetime
 
@@ -13,7 +15,9 @@ from clicklake.functions.numeric import money_total
 from clicklake.operators import quality, shoppers
 from clicklake.plans.quarantine import set_aside
 from clicklake.schemas import RAW_COLUMNS, text_schema
-from clicklake.sources.csv import read_csv, read_raw_csv
+from clicklake.sources import csv
+from clicklake.sources.csv import read_landed_csv, read_raw_csv
+from clicklake.sources.parquet import clear
 
 EVENT = "user_id long, product_id long, session_id string, event_type string, event_time timestamp, price double"
 
@@ -100,7 +104,7 @@ def test_unreadable_rows_are_set_aside_as_given(spark, tmp_path):
 
 def test_lines_of_spaces_are_rows(spark, tmp_path):
     (tmp_path / "x.csv").write_text(",".join(RAW_COLUMNS) + "\n   \n\na,b\n")
-    for reader in (read_csv, read_raw_csv):
+    for reader in (read_landed_csv, read_raw_csv):
         rows = sorted((r.event_time, r.event_type) for r in reader(spark, str(tmp_path)).na.fill("-").collect())
         assert rows == [("   ", "-"), ("a", "b")]
 
@@ -109,3 +113,37 @@ def test_columns_in_another_order_are_found_by_name(spark, tmp_path):
     (tmp_path / "x.csv").write_text(",".join(reversed(RAW_COLUMNS)) + "\ns1,9\n")
     row = read_raw_csv(spark, str(tmp_path)).select("user_session", "user_id", F.col("event_time")).first()
     assert tuple(row) == ("s1", "9", None)
+
+
+def test_an_empty_first_line_costs_no_row(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("\n1,2\n\n3,4,5\r\n")
+    rows = read_landed_csv(spark, str(tmp_path), ["a", "b"]).collect()
+    assert sorted(map(tuple, rows)) == [("1", "2"), ("3", "4")]
+    assert read_raw_csv(spark, str(tmp_path)).count() == 2
+
+
+def test_landed_files_are_read_once_and_staged_lines_are_cleared(spark, tmp_path, monkeypatch):
+    scans = []
+    stage = csv.stage
+
+    def watched(df, *rest):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        scans.append(out.getvalue().count("FileScan text"))
+        return stage(df, *rest)
+
+    monkeypatch.setattr(csv, "stage", watched)
+    (tmp_path / "landing").mkdir()
+    for i in range(3):
+        (tmp_path / "landing" / f"{i}.csv").write_text(",".join(RAW_COLUMNS) + f"\n{i},view\n")
+    made = []
+    rows = read_raw_csv(spark, str(tmp_path / "landing"), made=made)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rows.explain()
+    assert sum(scans) == 1 and "FileScan text" not in out.getvalue()
+    assert rows.count() == 3
+    staged = list(made)
+    clear(spark, made)
+    assert made == [] and all(spark.read.parquet(path).count() == 0 for path in staged)
