@@ -45,17 +45,42 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def related_products(events: DataFrame, keep: int = 5) -> DataFrame:
+def product_pairs(seen: DataFrame, per_block: int = 1000) -> DataFrame:
+    """Each pair ``a < b`` of products that share a session, once for every such session.
+
+    ``seen`` has one row per ``session_id`` and ``product_id``.  The products of a
+    large session are dealt over blocks of about ``per_block``, and each two
+    blocks meet on their own, so its pairs, which grow with the square of its
+    products, are spread over many tasks.
+    """
+    large = seen.groupBy("session_id").agg(F.ceil(F.count("*") / per_block).cast("int").alias("blocks"))
+    rows = seen.join(large.filter("blocks > 1"), "session_id", "left").select(
+        "session_id", "product_id", F.coalesce("blocks", F.lit(1)).alias("blocks")
+    ).withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
+    lower = rows.select(
+        "session_id", F.col("product_id").alias("a"), F.col("block").alias("i"),
+        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"),
+    )
+    upper = rows.select(
+        "session_id", F.col("product_id").alias("b"), F.explode(F.sequence(F.lit(0), "block")).alias("i"),
+        F.col("block").alias("j"),
+    )
+    pairs = lower.join(upper, ["session_id", "i", "j"]).filter("i < j or a < b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def related_products(events: DataFrame, keep: int = 5, per_block: int = 1000) -> DataFrame:
     """For each product, the ``keep`` others viewed in most of the same sessions; ties by smaller id.
 
-    Repeated views in a session count once.
+    Repeated views in a session count once.  Large sessions are split (see ``product_pairs``).
     """
     views = events.filter((F.col("event_type") == "view") & F.col("product_id").isNotNull())
-    seen = views.select("session_id", "product_id").distinct()
-    others = seen.withColumnRenamed("product_id", "related_id")
-    pairs = seen.join(others, "session_id").filter("product_id != related_id")
-    shared = pairs.groupBy("product_id", "related_id").agg(F.count("*").alias("sessions"))
-    order = Window.partitionBy("product_id").orderBy(F.desc("sessions"), "related_id")
-    return shared.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= keep).select(
-        "product_id", "position", "related_id", "sessions"
+    pairs = product_pairs(views.select("session_id", "product_id").distinct(), per_block)
+    shared = pairs.groupBy("a", "b").agg(F.count("*").alias("sessions"))
+    both = F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_id")),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_id")),
     )
+    order = Window.partitionBy("product_id").orderBy(F.desc("sessions"), "related_id")
+    ranked = shared.select("sessions", F.inline(both)).withColumn("position", F.row_number().over(order))
+    return ranked.filter(F.col("position") <= keep).select("product_id", "position", "related_id", "sessions")

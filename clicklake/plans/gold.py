@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import GoldConfig
@@ -10,6 +12,7 @@ from clicklake.operators.cleaning import row_counts
 from clicklake.plans.runlog import Marks, log_run, mark
 from clicklake.sources.catalog import register_tables
 from clicklake.sources.parquet import read_table, write_table
+from clicklake.sources.versions import list_version
 
 GOLD_TABLES = ("gold_funnel", "gold_top_products", "gold_temporal")
 
@@ -33,7 +36,8 @@ def publish(spark: SparkSession, silver: DataFrame, gold_root: str,
             label: str = "baseline") -> DataFrame:
     """Write the gold tables under ``gold_root`` and register them; return row counts.
 
-    Each table replaces its earlier output.  With ``register``, each becomes
+    The three tables replace the earlier ones together, as a new version (see
+    ``read_version``); who reads meanwhile sees the complete earlier ones.  With ``register``, each becomes
     an external table of ``config.database`` (created if missing), replacing an
     existing definition.  The result has one row ``(table_name, rows)`` per
     table, counted from what was written.  A failed write or registration
@@ -42,10 +46,11 @@ def publish(spark: SparkSession, silver: DataFrame, gold_root: str,
     """
     marks: Marks = []
     mark(marks)
-    paths = {}
+    folder, paths = f"{gold_root}/versions/{uuid.uuid4().hex}", {}
     for name, frame in gold_frames(silver, config).items():
-        paths[name] = write_table(frame, f"{gold_root}/{name}")
+        paths[name] = write_table(frame, f"{folder}/{name}")
         mark(marks, f"write_{name}")
+    list_version(spark, gold_root, paths)
     if register:
         register_tables(spark, config.database, paths, location=database_location)
         mark(marks, "register_tables")

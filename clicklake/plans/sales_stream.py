@@ -22,9 +22,9 @@ def start_sales_stream(spark: SparkSession, sales_path: str, checkpoint: str,
 
     Messages (a Kafka topic, or message records landed as files under
     ``source_path``) are typed like silver events; purchases are summed per
-    event-time window of ``size`` sliding by ``slide``.  The table at
-    ``sales_path`` always holds the complete current result, and progress lives
-    in ``checkpoint``, so a stopped job restarted on the same checkpoint counts
+    event-time window of ``size`` sliding by ``slide``.  ``read_live`` always
+    finds the complete current result at ``sales_path``, and progress lives in
+    ``checkpoint``, so a stopped job restarted on the same checkpoint counts
     no message twice.  ``available_now`` processes what is there and stops.
     """
     use_utc(spark)

@@ -121,7 +121,7 @@ STACKED_PERFORMANCE_SQL = "\nUNION ALL\n".join([
 
 def top_k_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The five brands with the highest purchase revenue."""
-    return ops.top_by_revenue(ops.performance(_refined(spark, root)), "brand", 5)
+    return ops.top_by_revenue(ops.performance(_refined(spark, root), {"brand": "brand"}), "brand", 5)
 
 
 TOP_BRANDS_SQL = f"""

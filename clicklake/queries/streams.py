@@ -13,7 +13,7 @@ from clicklake.queries.sql import double_only, long_only, time_only
 from clicklake.sources.parquet import read_table
 from clicklake.streaming.events import read_event_stream, type_messages
 from clicklake.streaming.sales import window_sales
-from clicklake.streaming.sinks import complete_to_table, to_parquet
+from clicklake.streaming.sinks import complete_to_table, read_live, to_parquet
 from clicklake.workspace import run_dir, use_utc
 
 
@@ -69,7 +69,7 @@ def _windowed(spark: SparkSession, root: str, name: str, size: str, slide: str |
     sales = window_sales(type_messages(message_stream(spark, root)), size, slide)
     query = complete_to_table(sales, f"{out}/sales", f"{out}/checkpoint")
     query.awaitTermination()
-    return read_table(spark, f"{out}/sales")
+    return read_live(spark, f"{out}/sales")
 
 
 def sliding_sales(spark: SparkSession, root: str) -> DataFrame:

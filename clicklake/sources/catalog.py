@@ -14,14 +14,22 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _same_columns(spark: SparkSession, database: str, name: str, path: str) -> bool:
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return False
+    known = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(f"{database}.{name}")]
+    return known == [(f.name, f.dataType.simpleString(), False) for f in spark.read.parquet(path).schema]
+
+
 def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str],
                     partitioned: Iterable[str] = (), location: str | None = None,
                     schema: T.StructType | None = None) -> list[str]:
     """Register Parquet locations as external tables of ``database``; return their names.
 
-    The database is created if missing (at ``location`` when given).  Each
-    table definition is dropped and recreated over its path; dropping an
-    external definition never deletes its files.  Tables named in
+    The database is created if missing (at ``location`` when given).  A table
+    that exists with the same columns is pointed to its new path in one step, so
+    readers never miss it; any other definition is dropped and recreated, which
+    never deletes files of an external table.  Tables named in
     ``partitioned`` have their partition directories recovered, so every
     partition is visible.  Locations without rows need a ``schema``, shared by all
     tables and with the partition column last.  Failures raise.
@@ -34,13 +42,17 @@ def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]
     partitioned = set(partitioned)
     for name, path in paths.items():
         full = f"{db}.{_quote(name)}"
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        if schema is None and name not in partitioned and _same_columns(spark, database, name, path):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{place}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+            continue
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         if schema is None:
             spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
         else:
             columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
             by = f"PARTITIONED BY ({_quote(schema[-1].name)})" if name in partitioned else ""
-            place = path.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {by} LOCATION '{place}'")
         if name in partitioned:
             spark.catalog.recoverPartitions(f"{database}.{name}")

@@ -7,9 +7,14 @@ message is counted twice or missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clicklake.sources.parquet import clear
+from clicklake.sources.versions import publish_version, read_version
+
+_LIVE = "rows"
+
 
 def to_parquet(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                processing_time: str | None = None) -> StreamingQuery:
@@ -28,16 +33,22 @@ def to_parquet(stream: DataFrame, path: str, checkpoint: str, available_now: boo
 
 def complete_to_table(aggregate: DataFrame, path: str, checkpoint: str,
                       available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
-    """Keep the complete result of a streaming aggregation in a Parquet table at ``path``.
+                      processing_time: str | None = None, keep: int = 3) -> StreamingQuery:
+    """Keep the complete result of a streaming aggregation as a live table at ``path``.
 
-    Each micro-batch rewrites the table with the full, current result, so
-    rewriting a batch after a restart is harmless; the aggregation state is
-    restored from ``checkpoint``.
+    Each micro-batch publishes the full, current result as a new version, so
+    ``read_live`` always finds a complete table, also during a write, and a batch
+    repeated after a restart is harmless; the aggregation state is restored from
+    ``checkpoint``.  A run frees the space of its own versions but for the last
+    ``keep``, which gives readers of older ones time to finish.
     """
+    written: list[str] = []
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        written.append(publish_version(batch.sparkSession, path, {_LIVE: batch})[_LIVE])
+        old = written[:-keep]
+        del written[:-keep]
+        clear(batch.sparkSession, old)
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -47,3 +58,8 @@ def complete_to_table(aggregate: DataFrame, path: str, checkpoint: str,
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))
     return writer.start()
+
+
+def read_live(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table kept by ``complete_to_table``."""
+    return read_version(spark, path, _LIVE)

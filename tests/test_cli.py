@@ -7,6 +7,7 @@ import os
 from clicklake.__main__ import main
 from clicklake.schemas import RAW_COLUMNS
 from clicklake.sources.parquet import read_table
+from clicklake.sources.versions import read_version
 
 HEADER = ",".join(RAW_COLUMNS)
 SWAPPED = HEADER.replace("category_code,brand", "brand,category_code")
@@ -42,7 +43,7 @@ def test_lake_job_end_to_end(spark, tmp_path, capsys):
     assert rows == {("view", "acme", "7_1"), ("cart", "acme", "7_1"), ("purchase", "acme", "7_2"),
                     ("view", "zeta", "8_1")}
     funnel = {r.event_type: r.conversion_rate_pct
-              for r in read_table(spark, f"{lake}/gold/gold_funnel").collect()}
+              for r in read_version(spark, f"{lake}/gold", "gold_funnel").collect()}
     assert funnel == {"view": 100.0, "cart": 50.0, "purchase": 50.0}
     from clicklake.plans.runs import read_run_log
 

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from clicklake.streaming.events import MESSAGE_SCHEMA, read_event_stream, type_messages
 from clicklake.streaming.sales import window_sales
-from clicklake.streaming.sinks import complete_to_table, to_parquet
+from clicklake.streaming.sinks import complete_to_table, read_live, to_parquet
 
 
 def _message(offset, **fields):
@@ -66,7 +66,7 @@ def test_restart_from_checkpoint_counts_each_message_once(spark, tmp_path):
     sink = spark.read.parquet(out)
     assert sink.count() == 9 and sink.select("offset").distinct().count() == 9
     batch = window_sales(type_messages(_messages(spark, first + second)))
-    assert sorted(map(tuple, spark.read.parquet(sales_out).collect())) == sorted(map(tuple, batch.collect()))
+    assert sorted(map(tuple, read_live(spark, sales_out).collect())) == sorted(map(tuple, batch.collect()))
 
 
 def test_watermark_drops_rows_behind_closed_windows_in_append_mode(spark, tmp_path):
@@ -96,5 +96,5 @@ def test_sales_job_resumes_from_its_checkpoint(spark, tmp_path):
         start_sales_stream(spark, out, ckpt, fmt="parquet", source_path=src,
                            available_now=True).awaitTermination()
     got = {(r.window_start.strftime("%H:%M"), r.sales, r.revenue)
-           for r in spark.read.parquet(out).collect()}
+           for r in read_live(spark, out).collect()}
     assert got == {("09:30", 6, 7.5), ("10:00", 6, 7.5)}

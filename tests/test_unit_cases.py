@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -93,6 +94,14 @@ def test_products_viewed_in_the_same_sessions(spark):
     assert found == [(1, 1, 3, 2), (2, 1, 1, 1), (3, 1, 1, 2)]
 
 
+@pytest.mark.parametrize("per_block", [1, 7, 1000])
+def test_large_sessions_are_split_without_losing_a_pair(spark, per_block):
+    seen = {("large", p) for p in range(60)} | {(f"s{i}", (i * k) % 50) for i in range(30) for k in (1, 2, 5)}
+    pairs = shoppers.product_pairs(spark.createDataFrame(sorted(seen), "session_id string, product_id long"), per_block)
+    expected = Counter((a, b) for s, a in seen for t, b in seen if s == t and a < b)
+    assert Counter(map(tuple, pairs.collect())) == expected
+
+
 def test_unreadable_rows_are_set_aside_as_given(spark, tmp_path):
     good = ("2024-10-05 10:00:00 UTC", "view", "1", "2", None, None, "3.5", "7", "s")
     bad = (" yesterday ", "view", "1", "2", None, None, None, "n/a", "s")
