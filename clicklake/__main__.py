@@ -5,6 +5,8 @@
     python -m clicklake lake    --landing PATH --lake PATH [--label baseline]
     python -m clicklake bronze  --landing PATH --bronze PATH
     python -m clicklake silver  --bronze PATH --silver PATH [--run-log PATH] [--label L]
+    python -m clicklake landing --landing PATH --day YYYY-MM-DD --silver PATH --state PATH [--gold PATH]
+    python -m clicklake quarantine --bronze PATH --out PATH
     python -m clicklake gold    --silver PATH --gold PATH [--no-register]
     python -m clicklake compare --run-log PATH [--base baseline] [--candidate optimized]
     python -m clicklake sales   --sales PATH --checkpoint PATH (--kafka-servers S --topic T | --messages PATH)
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +39,15 @@ def _parser() -> argparse.ArgumentParser:
     silver.add_argument("--silver", required=True)
     silver.add_argument("--run-log")
     silver.add_argument("--label", default="baseline")
+    landing = jobs.add_parser("landing", help="bring silver and gold up to date with one day's landing files")
+    landing.add_argument("--landing", required=True)
+    landing.add_argument("--day", required=True, type=date.fromisoformat)
+    landing.add_argument("--silver", required=True)
+    landing.add_argument("--state", required=True)
+    landing.add_argument("--gold")
+    quarantine = jobs.add_parser("quarantine", help="set aside the bronze rows that silver drops")
+    quarantine.add_argument("--bronze", required=True)
+    quarantine.add_argument("--out", required=True)
     gold = jobs.add_parser("gold", help="publish the gold tables from silver")
     gold.add_argument("--silver", required=True)
     gold.add_argument("--gold", required=True)
@@ -75,6 +87,22 @@ def main(argv: list[str] | None = None) -> int:
         run_silver(spark, read_bronze(spark, args.bronze), args.silver, run_log=args.run_log,
                    label=args.label)
         print(f"silver_events\t{args.silver}")
+    elif args.job == "landing":
+        from clicklake.plans.gold_increments import refresh_gold
+        from clicklake.plans.increments import add_landing
+        from clicklake.sources.csv import read_raw_csv
+
+        days = add_landing(spark, read_raw_csv(spark, args.landing), args.day, args.silver, args.state)
+        print(f"silver_days_rewritten\t{len(days)}")
+        if args.gold:
+            for name, path in refresh_gold(spark, args.silver, args.state, args.gold, args.day).items():
+                print(f"{name}\t{path}")
+    elif args.job == "quarantine":
+        from clicklake.plans.bronze import read_bronze
+        from clicklake.plans.quarantine import set_aside
+
+        for name, rows in set_aside(spark, read_bronze(spark, args.bronze), args.out).items():
+            print(f"{name}\t{rows}")
     elif args.job == "gold":
         from clicklake.plans.gold import publish
         from clicklake.plans.silver import read_silver

@@ -20,27 +20,41 @@ def _col(col) -> Column:
     return col if isinstance(col, Column) else F.col(col)
 
 
-def money_total(price, keep=None, digits: int = 2) -> Column:
-    """Aggregate: sum of ``price`` over rows where ``keep`` holds, rounded half up.
+def money_parts(price, keep=None) -> dict[str, Column]:
+    """Aggregates that add up ``price`` over rows where ``keep`` holds, for ``money_of``.
 
-    The sum runs on decimals, so it is exact and independent of row order; only
-    prices of ``MONEY_LIMIT`` or more, infinite ones included, are added as
-    doubles.  A NaN among the summed prices makes the total NaN; NULL prices are
-    skipped and a group with none left gives NULL.
+    ``exact`` is a sum of decimals, so it doesn't depend on row order; ``huge``
+    adds up prices of ``MONEY_LIMIT`` or more, infinite ones included, as
+    doubles; ``has_nan`` tells of a NaN.  Parts of parts can be added up again.
     """
     p = _col(price)
     cond = F.lit(True) if keep is None else keep
     fits = F.abs(p) < MONEY_LIMIT
-    exact = F.sum(F.when(cond & fits, F.when(fits, p).cast(MONEY_TYPE)))
-    huge = F.sum(F.when(cond & ~fits & ~F.isnan(p), p.cast("double")))
-    has_nan = F.max(F.when(cond & F.isnan(p), F.lit(1))) == 1
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(
+    return {
+        "exact": F.sum(F.when(cond & fits, F.when(fits, p).cast(MONEY_TYPE))),
+        "huge": F.sum(F.when(cond & ~fits & ~F.isnan(p), p.cast("double"))),
+        "has_nan": F.max(F.when(cond & F.isnan(p), F.lit(1))),
+    }
+
+
+def money_of(exact: Column, huge: Column, has_nan: Column, digits: int = 2) -> Column:
+    """The total of ``money_parts``, rounded half up; NULL if no price was added."""
+    return F.when(has_nan == 1, F.lit(float("nan"))).otherwise(
         F.when(huge.isNull(), F.round(exact, digits).cast("double")).otherwise(
             huge + F.coalesce(exact.cast("double"), F.lit(0.0))
         )
     )
 
 
+def money_total(price, keep=None, digits: int = 2) -> Column:
+    """Aggregate: sum of ``price`` over rows where ``keep`` holds, exact and rounded half up.
+
+    A NaN among the summed prices makes the total NaN; NULL prices are skipped
+    and a group with none left gives NULL.  See ``money_parts`` for huge prices.
+    """
+    return money_of(**money_parts(price, keep), digits=digits)
+
+
 def _whole(col: Column, scale: int) -> Column:
     """``col`` times 10**scale as an exact whole decimal."""
     return (col.cast("decimal(38,12)") * F.lit(10**scale)).cast(WHOLE_TYPE)

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklake.functions import half_up_ratio, money_total
+from clicklake.functions import half_up_ratio, money_of, money_parts, money_total
 
 # Event types that carry revenue and interest, and the funnel order.
 PURCHASE, VIEW = "purchase", "view"
@@ -44,7 +44,12 @@ def funnel(df: DataFrame, stages: Sequence[str] = DEFAULT_STAGES, type_col: str
     NULL for any other type.  A ratio of event counts, so it can exceed 100.
     The rate is computed on the few aggregated rows, inside the plan.
     """
-    counts = funnel_counts(df, type_col, user_col, session_col)
+    return with_conversion(funnel_counts(df, type_col, user_col, session_col), stages, type_col)
+
+
+def with_conversion(counts: DataFrame, stages: Sequence[str] = DEFAULT_STAGES,
+                    type_col: str = "event_type") -> DataFrame:
+    """``conversion_rate_pct`` for counts per event type; see ``funnel``."""
     first, later = stages[0], list(stages[1:])
     base = F.max(F.when(F.col(type_col) == first, F.col("events"))).over(Window.partitionBy())
     rate = (
@@ -155,6 +160,12 @@ def performance(df: DataFrame, dimensions: Mapping[str, str] | None = None,
     value was never viewed, and for the NULL value (which a key-equality join
     of purchases to views could never match).  Nothing is ranked or cut.
     """
+    return performance_of(performance_parts(df, dimensions, (), type_col, price_col))
+
+
+def performance_parts(df: DataFrame, dimensions: Mapping[str, str] | None = None, by: Sequence[str] = (),
+                      type_col: str = "event_type", price_col: str = "price") -> DataFrame:
+    """Per ``dimension``, ``value`` and the columns ``by``: purchases, views and the parts of the revenue."""
     dims = dict(dimensions or DEFAULT_DIMENSIONS)
     fan = F.array(*[
         F.struct(F.lit(label).alias("dimension"), F.col(col).cast("string").alias("value"))
@@ -163,15 +174,20 @@ def performance(df: DataFrame, dimensions: Mapping[str, str] | None = None,
     is_purchase = F.col(type_col) == PURCHASE
     rows = (
         df.filter(F.col(type_col).isin(PURCHASE, VIEW))
-        .select(type_col, price_col, F.inline(fan))
+        .select(type_col, price_col, *by, F.inline(fan))
     )
-    agg = rows.groupBy("dimension", "value").agg(
-        money_total(price_col, keep=is_purchase).alias("revenue"),
+    return rows.groupBy("dimension", "value", *by).agg(
+        *[part.alias(name) for name, part in money_parts(price_col, is_purchase).items()],
         F.count_if(is_purchase).alias("purchases"),
         F.count_if(F.col(type_col) == VIEW).alias("views"),
     )
-    return agg.filter(F.col("purchases") > 0).select(
-        "dimension", "value", "revenue", "purchases",
+
+
+def performance_of(totals: DataFrame) -> DataFrame:
+    """The performance table from one row of parts per dimension and value."""
+    revenue = money_of(F.col("exact"), F.col("huge"), F.col("has_nan"))
+    return totals.filter(F.col("purchases") > 0).select(
+        "dimension", "value", revenue.alias("revenue"), "purchases",
         F.when(F.col("value").isNotNull() & (F.col("views") > 0), F.col("views")).alias("views"),
     )
 

@@ -59,8 +59,9 @@ def _days(df: DataFrame) -> set[date]:
     return {row.event_date for row in df.select("event_date").distinct().collect()}
 
 
-def price_policy(prices: DataFrame, config: RefineConfig, last_fill: float | None, made: list[str]) -> tuple[str, float | None]:
-    """The policy for missing prices, and the fill value, from how often each price occurred.
+def price_policy(prices: DataFrame, config: RefineConfig, last_fill: float | None,
+                 made: list[str]) -> tuple[int, str, float | None]:
+    """The number of rows, the policy for missing prices and the fill value, from how often each price occurred.
 
     The last fill value stays as long as its rank is close enough to the median's:
     then no filled row has to be written again.
@@ -72,14 +73,15 @@ def price_policy(prices: DataFrame, config: RefineConfig, last_fill: float | Non
         F.sum(F.when(below, F.col("rows"))), F.sum(F.when(equal, F.col("rows"))),
     ).first())
     if not nulls:
-        return "keep", None
+        return rows, "keep", None
     if nulls / rows < config.null_threshold:
-        return "drop", None
+        return rows, "drop", None
     values = rows - nulls
     margin = config.rel_error * values / 2
     if equal and below + 1 <= values / 2 + margin and below + equal >= values / 2 - margin:
-        return "impute", last_fill
-    return "impute", value_at(counts.filter("value is not null"), (values + 1) // 2) if values else None
+        return rows, "impute", last_fill
+    median = value_at(counts.filter("value is not null"), (values + 1) // 2) if values else None
+    return rows, "impute", median
 
 
 def user_days(visits: DataFrame, gap_seconds: int) -> DataFrame:
@@ -125,7 +127,7 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
 
     events = read_if_any(spark, f"{state}/events", EVENTS)
     prices = read_table(spark, f"{state}/prices", None, PRICES)
-    policy, fill = price_policy(prices, config, last and last.fill_value, made)
+    total, policy, fill = price_policy(prices, config, last and last.fill_value, made)
     changed = _days(events.filter(~F.col("landed_on").isin([r.landed_on for r in finished])))
     changed |= {day for r in runs if r not in finished for day in r.days}
     if last and (policy, fill) != (last.policy, last.fill_value):
@@ -136,6 +138,8 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
         return apply_price_policy(rows, policy, fill, PRICE_COLUMN)
 
     def busy(rows: DataFrame) -> DataFrame | None:
+        if total <= config.rows_per_bucket:
+            return None
         return busy_buckets(rows, rows_per_bucket=config.rows_per_bucket, bucket_seconds=config.bucket_seconds)
 
     times = priced(changed).select("user_id", "event_time", "event_date")

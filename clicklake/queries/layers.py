@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from clicklake.operators.analytics import funnel
 from clicklake.plans.gold import publish
+from clicklake.plans.gold_increments import refresh_gold
 from clicklake.plans.increments import add_landing
-from clicklake.plans.quarantine import set_aside
+from clicklake.plans.quarantine import account_for, set_aside
 from clicklake.plans.silver import read_silver, refine, run_silver
 from clicklake.queries import source
 from clicklake.queries.analytics import conversion_sql
 from clicklake.queries.sql import SILVER_SHOP_EVENTS
 from clicklake.schemas import RAW_COLUMNS, SILVER_COLUMNS, text_schema
 from clicklake.sources.parquet import read_table
+from clicklake.sources.versions import read_version
 from clicklake.workspace import run_dir
 
 
@@ -91,3 +93,26 @@ def silver_incremental(spark: SparkSession, root: str) -> DataFrame:
         landed = landings.filter(F.col("landed_on") == F.lit(day)).select(*RAW_COLUMNS)
         add_landing(spark, landed, day, f"{out}/silver", f"{out}/state")
     return read_silver(spark, f"{out}/silver").select(*SILVER_COLUMNS)
+
+
+def gold_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The conversion funnel as published after each landing day, from silver kept up to date day by day."""
+    out = run_dir(spark, "gold_incremental")
+    landings = source(spark, root, "daily_landings")
+    funnels = None
+    for day in sorted(row.landed_on for row in landings.select("landed_on").distinct().collect()):
+        landed = landings.filter(F.col("landed_on") == F.lit(day)).select(*RAW_COLUMNS)
+        add_landing(spark, landed, day, f"{out}/silver", f"{out}/state")
+        refresh_gold(spark, f"{out}/silver", f"{out}/state", f"{out}/gold", day)
+        funnel_then = read_version(spark, f"{out}/gold", "gold_funnel", str(day))
+        dated = funnel_then.select(F.lit(day).alias("landed_on"), "*")
+        funnels = dated if funnels is None else funnels.unionByName(dated)
+    if funnels is None:  # nothing has landed
+        nothing = "landed_on date, event_type string, events long, users long, sessions long, conversion_rate_pct double"
+        return spark.createDataFrame([], nothing)
+    return funnels
+
+
+def landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each landing day's rows: kept, unreadable, without a price, or repeats."""
+    return account_for(source(spark, root, "daily_landings"))

@@ -90,3 +90,16 @@ def test_layer_commands_one_by_one(spark, tmp_path, capsys):
     assert main(["gold", "--silver", silver, "--gold", gold, "--no-register"]) == 0
     out = capsys.readouterr().out
     assert "gold_funnel" in out and "gold_top_products" in out
+
+
+def test_landings_are_added_day_by_day_and_unreadable_rows_set_aside(spark, tmp_path, capsys):
+    silver, state, gold, bronze = (str(tmp_path / n) for n in ("silver", "state", "gold", "bronze"))
+    for day, user in (("2024-10-05", "9"), ("2024-10-06", "nobody")):
+        _write(f"{tmp_path}/{day}/a.csv", [HEADER, f"{day} 08:00:00 UTC,view,3,9,a.b,acme,2.00,{user},s9"])
+        assert main(["landing", "--landing", f"{tmp_path}/{day}", "--day", day, "--silver", silver,
+                     "--state", state, "--gold", gold]) == 0
+    out = capsys.readouterr().out
+    assert "silver_days_rewritten\t1" in out and "silver_days_rewritten\t0" in out and out.count("gold_funnel") == 2
+    assert main(["bronze", "--landing", f"{tmp_path}/2024-10-06", "--bronze", bronze]) == 0
+    assert main(["quarantine", "--bronze", bronze, "--out", str(tmp_path / "aside")]) == 0
+    assert "read\t1\nkept\t0\nset_aside\t1" in capsys.readouterr().out

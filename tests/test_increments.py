@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from clicklake.config import RefineConfig
 from clicklake.operators.stats import median_of, value_at
 from clicklake.plans import increments
+from clicklake.plans.gold import gold_frames
+from clicklake.plans.gold_increments import refresh_gold
+from clicklake.plans.quarantine import account_for
 from clicklake.plans.silver import read_silver, refine
 from clicklake.queries import source
 from clicklake.schemas import RAW_COLUMNS, text_schema
+from clicklake.sources.versions import read_version
 from tests.conftest import data_dir
 
 
@@ -52,7 +56,7 @@ def landings(spark):
 
 
 def test_every_landing_leaves_what_a_full_refinement_gives(spark, landings, tmp_path):
-    silver, state = str(tmp_path / "silver"), str(tmp_path / "state")
+    silver, state, gold = (str(tmp_path / name) for name in ("silver", "state", "gold"))
     config = RefineConfig(rows_per_bucket=50)  # user 4 has a busy day
     so_far, policies = None, []
     for number, landed in enumerate(landings, 1):
@@ -65,6 +69,10 @@ def test_every_landing_leaves_what_a_full_refinement_gives(spark, landings, tmp_
         policies.append(max(spark.read.parquet(f"{state}/runs").collect(), key=lambda r: r.landed_on).policy)
         if number == 4:
             assert days == []
+        if number != 2:  # the next publication makes up for the one left out
+            refresh_gold(spark, silver, state, gold, date(2024, 10, 10 + number))
+            for name, table in gold_frames(read_silver(spark, silver)).items():
+                assert rows_of(read_version(spark, gold, name, f"2024-10-{10 + number}")) == rows_of(table)
     assert policies == ["keep", "drop", "impute", "impute", "drop", "drop"]
 
 
@@ -113,3 +121,23 @@ def test_the_value_at_every_rank_is_exact(spark):
         assert value_at(counts, rank, ranges=5) == sorted(values)[rank - 1]
     assert tuple(median_of(df, rel_error=0).first()) == (sorted(values)[(len(values) + 1) // 2 - 1], len(values))
     assert tuple(median_of(df.limit(0), rel_error=0).first()) == (None, 0)
+
+
+def test_every_landed_row_is_accounted_for(spark, landings):
+    dated = None
+    for number, landed in enumerate(landings, 1):
+        landed = landed.withColumn("landed_on", F.lit(date(2024, 10, 10 + number)))
+        dated = landed if dated is None else dated.unionByName(landed)
+    found = [(r.landed_on.day, r.landed, r.unreadable, r.unpriced, r.repeats, r.kept)
+             for r in account_for(dated).orderBy("landed_on").collect()]
+    assert found == [(11, 24, 0, 0, 20, 4), (12, 3, 0, 1, 1, 1), (13, 10, 0, 10, 0, 0),
+                     (14, 3, 2, 0, 1, 0), (15, 362, 0, 0, 0, 362), (16, 1, 0, 0, 0, 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_accounts_add_up(spark, scale):
+    landings = source(spark, data_dir(scale), "daily_landings")
+    report = account_for(landings).collect()
+    assert {r.landed_on: r.landed for r in report} == {r.landed_on: r["count"] for r in landings.groupBy("landed_on").count().collect()}
+    assert all(r.landed == r.unreadable + r.unpriced + r.repeats + r.kept for r in report)
+    assert sum(r.kept for r in report) == refine(landings.select(*RAW_COLUMNS)).count()
