@@ -43,7 +43,9 @@ from clicklake.schemas import (
 )
 from clicklake.sources.parquet import clear, read_if_any, read_table, replace_days, stage, write_table
 
-EVENTS = T.StructType(TYPED_EVENT_SCHEMA.fields).add("landed_on", "date").add("event_date", "date")
+EVENTS = T.StructType([
+    *TYPED_EVENT_SCHEMA, T.StructField("landed_on", T.DateType()), T.StructField("event_date", T.DateType())
+])
 PRICES = T.StructType().add("value", "double").add("rows", "long").add("landed_on", "date")
 VISITS = (
     T.StructType().add("user_id", "long").add("first", "timestamp").add("last", "timestamp")

@@ -99,7 +99,7 @@ def test_landings_are_added_day_by_day_and_unreadable_rows_set_aside(spark, tmp_
         assert main(["landing", "--landing", f"{tmp_path}/{day}", "--day", day, "--silver", silver,
                      "--state", state, "--gold", gold]) == 0
     out = capsys.readouterr().out
-    assert "silver_days_rewritten\t1" in out and "silver_days_rewritten\t0" in out and out.count("gold_funnel") == 2
+    assert "silver_days_rewritten\t1" in out and "silver_days_rewritten\t0" in out and out.count("\ngold_funnel\t") == 2
     assert main(["bronze", "--landing", f"{tmp_path}/2024-10-06", "--bronze", bronze]) == 0
     assert main(["quarantine", "--bronze", bronze, "--out", str(tmp_path / "aside")]) == 0
     assert "read\t1\nkept\t0\nset_aside\t1" in capsys.readouterr().out
