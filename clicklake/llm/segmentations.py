@@ -9,7 +9,8 @@ follows the highest of these next.  Random numbers are hashes of the row's key,
 so a row always gets the same segmentations, wherever it is processed.
 
 No piece reaches over the start of a run of spaces, so the lattices of words are
-built once for all the places where a word occurs.
+built once for all the places where a word occurs.  A process keeps those of the
+first words that it meets, which include the frequent ones, for its later texts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from clicklake.llm.shingles import mix
 SAMPLES = 2
 #: Characters whose lattices are built at once; a longer text is treated alone.
 CHUNK_CHARS = 1 << 20
+#: Rows of word lattices that a process keeps, about 90 bytes each.
+KEPT_ROWS = 3 << 19
+#: Decisions less likely than ``exp(-FAR)`` can't hold one of a text's highest values: the random part is at most 38.
+FAR = 80
 _GAP = "▁"  # stands for a space in pieces
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -60,6 +65,11 @@ class Vocabulary:
         self.text = [p.replace(_GAP, " ") for p in pieces]
         self.text[self.first_byte : self.first_byte + 128] = map(chr, range(128))
         self.longest = max(len(pieces[i]) for i in plain)
+        known = {pieces[i] for i in plain}
+        #: how many pieces can begin at one character, or one character written as bytes
+        self.width = max(
+            sum(p[:n] in known for n in range(1, len(p) + 1)) + (p[0] not in known) for p in known
+        )
         keys = np.array([int(_hash(pieces[i])) for i in plain], np.uint64)
         self.tables = _tables(keys, np.array(plain))
 
@@ -129,22 +139,21 @@ class Lattice:
 
     Each column of a row is a way to go on: the piece that begins there (``ids``;
     -1: none, below -1: a character written as bytes), its ``length``, and its
-    ``chance``.  ``reach`` is the chance of this or an earlier way, ``others``
-    that of all other ways.  ``left`` is what remains of the word.
+    ``chance``.  ``reach`` is the chance of this or an earlier way.  ``left`` is
+    what remains of the word.
     """
 
     ids: np.ndarray
     length: np.ndarray
     chance: np.ndarray
     reach: np.ndarray
-    others: np.ndarray
     left: np.ndarray
 
 
 def build_lattice(codes: np.ndarray, left: np.ndarray, words: Vocabulary) -> Lattice:
     """Lattices of words given by their characters, each word followed by one row with nothing ``left``."""
-    ids = np.full((len(codes), words.longest), -1, np.int32)
-    length = np.zeros((len(codes), words.longest), np.int32)
+    ids = np.full((len(codes), words.width), -1, np.int32)
+    length = np.zeros((len(codes), words.width), np.uint8)
     ways = np.zeros(len(codes), np.int64)
     sums, inverse = _sums(codes)
     at = np.flatnonzero(left)
@@ -159,8 +168,6 @@ def build_lattice(codes: np.ndarray, left: np.ndarray, words: Vocabulary) -> Lat
             missing = at[found < 0]
             ids[missing, 0], length[missing, 0] = -2 - codes[missing].astype(np.int64), 1
             ways[missing] += 1
-    width = int(ways.max())
-    ids, length = np.ascontiguousarray(ids[:, :width]), np.ascontiguousarray(length[:, :width])
     score = np.where(ids >= 0, words.scores[ids], np.float32(-np.inf))
     n_bytes = 1 + (codes[missing] > 0x7F) + (codes[missing] > 0x7FF) + (codes[missing] > 0xFFFF)
     score[missing, 0] = words.byte_score * n_bytes
@@ -178,10 +185,61 @@ def build_lattice(codes: np.ndarray, left: np.ndarray, words: Vocabulary) -> Lat
         ahead[at] = (top + np.log(whole))[:, 0]
         score[at] = chance / whole
     score[left == 0] = 0
-    reach, others = np.cumsum(score, axis=1), np.zeros_like(score)
-    others[:, 1:] = reach[:, :-1]
-    others[:, :-1] += np.cumsum(score[:, :0:-1], axis=1)[:, ::-1]
-    return Lattice(ids, length, score, reach, others, left)
+    return Lattice(ids, length, score, np.cumsum(score, axis=1), left.astype(np.int32))
+
+
+class KnownWords:
+    """The lattices of words by the words' hashes; those of the first ``KEPT_ROWS`` rows or so stay."""
+
+    def __init__(self, words: Vocabulary) -> None:
+        self.words = words
+        self.rows = 0
+        self.hashes, self.nodes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.store = build_lattice(np.zeros(1, np.uint32), np.zeros(1, np.int64), words)
+
+    def lattice(
+        self, codes: np.ndarray, hashes: np.ndarray, begins: np.ndarray, lengths: np.ndarray
+    ) -> tuple[Lattice, np.ndarray]:
+        """A lattice with all the words that begin at ``begins`` of ``codes``, and each one's first row.
+
+        ``hashes`` are ascending and distinct.  The lattice holds until the next call.
+        """
+        place = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = place < len(self.hashes)
+        known[inside] = self.hashes[place[inside]] == hashes[inside]
+        nodes = np.empty(len(hashes), np.int64)
+        nodes[known] = self.nodes[place[known]]
+        if known.all():
+            return self.store, nodes
+        size = lengths[~known] + 1  # a row for the end
+        first = np.cumsum(size) - size
+        offset = np.arange(size.sum()) - np.repeat(first, size)
+        at = np.minimum(np.repeat(begins[~known], size) + offset, len(codes) - 1)
+        new = build_lattice(codes[at], np.repeat(size - 1, size) - offset, self.words)
+        nodes[~known] = first + self.rows
+        end = self.rows + len(at)
+        if not self.rows <= end <= len(self.store.left) <= 2 * max(end, KEPT_ROWS):
+            self._resize(max(end, KEPT_ROWS))
+        for name, values in vars(new).items():
+            getattr(self.store, name)[self.rows : end] = values
+        if end <= KEPT_ROWS:
+            self.rows = end
+            self.hashes = np.insert(self.hashes, place[~known], hashes[~known])
+            self.nodes = np.insert(self.nodes, place[~known], nodes[~known])
+        return self.store, nodes
+
+    def _resize(self, rows: int) -> None:
+        for name, values in vars(self.store).items():
+            room = np.empty((rows, *values.shape[1:]), values.dtype)
+            room[: self.rows] = values[: self.rows]
+            setattr(self.store, name, room)
+
+
+@cache
+def known_words(words: Vocabulary) -> KnownWords:
+    """The words that this process has met, by vocabulary."""
+    return KnownWords(words)
 
 
 def _uniform(*parts: np.ndarray | int) -> np.ndarray:
@@ -247,25 +305,40 @@ def _log(x: np.ndarray) -> np.ndarray:
         return np.log(x)
 
 
-def _finish(lattice: Lattice, key, n_path: int, value: np.ndarray, new: list, old: list) -> Paths:
-    """The path of ``new`` decisions after ``old`` ones; ``value`` is each text's perturbed log-probability."""
-    text, word, step, node, way = (np.concatenate(x) for x in zip(old, new, strict=True))
-    order = np.lexsort((step, word, text))
-    fresh = np.arange(len(text))[order] >= len(old[0])
-    text, word, step, node, way = (x[order] for x in (text, word, step, node, way))
+def _finish(lattice: Lattice, key, n_path: int, value: np.ndarray, first_word: np.ndarray, new: list, old: list) -> Paths:
+    """The path of ``new`` decisions after ``old`` ones; ``value`` is each text's perturbed log-probability.
+
+    ``first_word`` is the number of words before each text, and before the end.
+    """
+    parts = [np.concatenate(x) for x in zip(old, new, strict=True)]
+    # each word's decisions are steps 0, 1 and so on, so their places follow from counting
+    at = first_word[parts[0]] + parts[1]
+    steps = np.bincount(at, minlength=first_word[-1])
+    at = (np.cumsum(steps) - steps)[at] + parts[2]
+    fresh = np.empty(len(at), bool)
+    fresh[at] = np.arange(len(at)) >= len(old[0])
+    text, word, step, node, way = (_placed(x, at) for x in parts)
     log_chance = np.log(np.maximum(lattice.chance[node, way], np.float32(1e-30))).astype(np.float64)
-    before = np.concatenate(([0.0], np.cumsum(log_chance)[:-1]))
-    before -= before[np.searchsorted(text, text)]
+    before = np.concatenate(([0.0], np.cumsum(log_chance)))
+    before = before[:-1] - before[np.searchsorted(text, np.arange(len(key)))][text]
     taken = np.left_shift(np.uint32(1), way.astype(np.uint32))
     rest = np.full(len(text), -np.inf)
-    left = lattice.others[node[fresh], way[fresh]]
-    drawn = _uniform(key[text[fresh]], n_path + (1 << 20), word[fresh], step[fresh])
-    rest[fresh] = _limited(before[fresh] + _log(left), value[text[fresh]], drawn)
+    near = np.flatnonzero(fresh & (before > -FAR))
+    left = _free(lattice, node[near], taken[near]).sum(axis=1)
+    drawn = _uniform(key[text[near]], n_path + (1 << 20), word[near], step[near])
+    rest[near] = _limited(before[near] + _log(left), value[text[near]], drawn)
     return Paths(text, word, step, node, way, taken, rest, log_chance, before)
 
 
-def _leave_highest(lattice, key, n_path, paths, value, first_node, word, text) -> tuple[np.ndarray, Paths]:
-    """Follows, for each text, the highest untaken way of all ``paths``; the value is -inf where none is left."""
+def _placed(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``values``, each moved to its place ``at``."""
+    moved = np.empty_like(values)
+    moved[at] = values
+    return moved
+
+
+def _leave_highest(lattice, key, n_path, paths, first_word, first_node, word, text) -> Paths:
+    """Follows, for each text, the highest untaken way of all ``paths``, if there is one."""
     highest = np.full(len(key), -np.inf)
     source, place = np.full(len(key), -1), np.zeros(len(key), np.int64)
     for n, p in enumerate(paths):
@@ -297,7 +370,7 @@ def _leave_highest(lattice, key, n_path, paths, value, first_node, word, text) -
     starts.append([text[later], word[later], np.zeros(later.sum(), np.int64), first_node[later]])
     starts = [np.concatenate(x) for x in zip(*starts, strict=True)]
     old = [np.concatenate(x) for x in zip(*old, strict=True)]
-    return highest, _finish(lattice, key, n_path, highest, _walk(lattice, key, n_path, *starts), old)
+    return _finish(lattice, key, n_path, highest, first_word, _walk(lattice, key, n_path, *starts), old)
 
 
 def sample(texts: list[str], keys: np.ndarray, words: Vocabulary, samples: int) -> list[tuple]:
@@ -324,20 +397,17 @@ def sample(texts: list[str], keys: np.ndarray, words: Vocabulary, samples: int)
     sums, inverse = _sums(codes)
     hashes = (sums[begins + lengths] - sums[begins]) * inverse[begins]
     _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-    size = lengths[first] + 1  # a row for the end
-    nodes = np.cumsum(size) - size
-    offset = np.arange(size.sum()) - np.repeat(nodes, size)
-    at = np.minimum(np.repeat(begins[first], size) + offset, len(codes) - 1)
-    lattice = build_lattice(codes[at], np.repeat(size - 1, size) - offset, words)
-
-    text = np.searchsorted(text_starts, begins, side="right") - 1
-    word = np.arange(len(begins)) - np.searchsorted(text, text)
+    lattice, nodes = known_words(words).lattice(codes, hashes[first], begins[first], lengths[first])
+
+    first_word = np.searchsorted(begins, np.append(text_starts, len(codes)))
+    text = np.repeat(np.arange(len(key)), np.diff(first_word))
+    word = np.arange(len(begins)) - first_word[text]
     first_node = nodes[same]
     value = -np.log(-np.log(_uniform(key, 0)))
     walked = _walk(lattice, key, 0, text, word, np.zeros(len(text), np.int64), first_node)
-    paths = [_finish(lattice, key, 0, value, walked, [np.zeros(0, np.int64)] * 5)]
+    paths = [_finish(lattice, key, 0, value, first_word, walked, [np.zeros(0, np.int64)] * 5)]
     for n in range(1, samples):
-        paths.append(_leave_highest(lattice, key, n, paths, value, first_node, word, text)[1])
+        paths.append(_leave_highest(lattice, key, n, paths, first_word, first_node, word, text))
     left_out = np.full(len(key), -np.inf)
     for p in paths:
         np.maximum.at(left_out, p.text, p.rest)

@@ -313,6 +313,25 @@ def test_a_text_of_a_million_words_leaves_the_next_alone(pieces):
     ]
 
 
+def test_samples_do_not_depend_on_the_words_met_before(pieces, monkeypatch):
+    texts = [" ".join(prose(seed, 200)) + f" {seed}é漢" for seed in range(30)]
+    keys = np.arange(30, dtype=np.uint64)
+
+    def samples(rows: int, run: int) -> list[tuple]:
+        monkeypatch.setattr(segmentations, "KEPT_ROWS", rows)
+        segmentations.known_words.cache_clear()
+        found = []
+        for i in range(0, 30, run):
+            part = segmentations.sample(texts[i : i + run], keys[i : i + run], pieces, 3)
+            found += [(i + text, n, ids.tolist(), round(p, 4)) for text, n, ids, p, _ in part]
+        return sorted(found)
+
+    expected = samples(1 << 20, 30)
+    assert len(expected) == 90
+    assert samples(1 << 20, 1) == samples(500, 7) == samples(0, 4) == expected
+    segmentations.known_words.cache_clear()
+
+
 def test_segmentations_decode_to_the_text(spark, pieces):
     texts = ["Über  uns:\n☃ 漢字 ok", "", None, "x" * 3000, " lead", "a"]
     df = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("sample", F.lit("clash"))
