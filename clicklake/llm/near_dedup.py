@@ -5,10 +5,10 @@ documents draw the same sample with a probability equal to their weighted
 Jaccard similarity, so similar ones agree in all rows of some band and meet in
 that band's bucket.  Documents of a bucket are compared with its leader, the one
 that meets most others (often the original of its copies), by their exact
-weighted similarity; those that the leader
-doesn't bind go on to later rounds with leaders of their own, until no pair is
-left that could still bind two groups.  Equal texts are put together beforehand,
-so a group of copies costs one comparison, not one per pair.
+weighted similarity.  Those that the leader doesn't bind are then compared with
+all others of the bucket, block by block, so that no link within a bucket is
+lost; a block returns only links that join two groups.  Equal texts are put
+together beforehand, so a group of copies costs one comparison, not one per pair.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake.llm import shingles as sh
@@ -27,10 +27,8 @@ from clicklake.llm.tally import tally
 
 BANDS, ROWS = 12, 4
 MIN_SIMILARITY = 0.8
-#: The unbound rest of a bucket is compared pair by pair if it has so few members, else with a new leader.
-SMALL_REST = 2_000
-#: Pairs of such a rest are compared only if so many of their samples agree (expected at 0.8: 38 of 48).
-MIN_AGREEING = 30
+#: Total weight of the texts in one block of a bucket, about as many shingles.
+BLOCK_WEIGHT = 100_000
 _DRAWS = 1 << 16  # random draws are looked up by 16 bits of a shingle's hash
 
 
@@ -82,7 +80,7 @@ class Sampler:
 def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """``doc_id`` of each text with ``content``, equal for equal words, and its ``bands``.
 
-    ``sketch`` holds eight bits of each sample, ``total`` the sum of the text's weights.
+    ``total`` is the sum of the text's weights.
     """
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
@@ -100,12 +98,11 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
                     "doc_id": batch["doc_id"].iloc[first : first + len(run)].to_numpy(),
                     "content": content.view(np.int64),
                     "bands": list(bands.T.view(np.int64)),
-                    "sketch": list(np.ascontiguousarray(drawn.astype(np.uint8).T).view(np.int64)),
                     "total": np.add.reduceat(weight, starts),
                 })
 
     return texts.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, content long, bands array<long>, sketch array<long>, total double"
+        sign, "doc_id long, content long, bands array<long>, total double"
     )
 
 
@@ -139,18 +136,6 @@ def similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     )
 
 
-def agreeing(a: Column, b: Column) -> Column:
-    """How many samples of two sketches agree."""
-    count = F.lit(0)
-    for i in range(BANDS * ROWS // 8):
-        differing = F.get(a, i).bitwiseXOR(F.get(b, i))
-        for shift, lower_half in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
-            folded = F.shiftrightunsigned(differing, shift).bitwiseAND(F.lit(lower_half))
-            differing = differing.bitwiseOR(folded)  # until each byte's lowest bit tells whether it differs
-        count += 8 - F.bit_count(differing.bitwiseAND(F.lit(0x0101010101010101)))
-    return count
-
-
 def _led(buckets: DataFrame) -> DataFrame:
     """The members of each bucket (``band``, ``key``) that holds two or more, with their ``leader`` and number."""
     leaders = buckets.groupBy("band", "key").agg(
@@ -166,42 +151,69 @@ def _crowded(buckets: DataFrame) -> DataFrame:
     return crowded.drop("n").join(crowded.groupBy("member").agg(F.sum("n").alias("met")), "member")
 
 
-def _unbound(
-    active: DataFrame, bound: DataFrame, compared: DataFrame, copies: DataFrame, min_similarity: float
-) -> tuple[DataFrame, DataFrame]:
-    """What is still to compare in each bucket after its members were compared with its leader.
+def _blocks(spark: SparkSession, active: DataFrame, bound: DataFrame, totals: DataFrame) -> DataFrame:
+    """What is still to compare in each bucket: members that its leader didn't bind, with all the others.
 
-    Members outside the leader's group form the bucket of the next round, or are
-    all paired at once if they are few.  One of them may still be similar to a member inside the group; as the distance
-    ``1 - similarity`` obeys the triangle inequality, only members about equally
-    far from the leader can be, and these pairs are returned beside it.
+    Both are dealt to blocks of about ``BLOCK_WEIGHT``; each pair of blocks
+    (``band``, ``key``, ``asked``, ``asking``) has the rows of one block to
+    compare (``asks``) with those of the other.
     """
-    rows = (
-        active.join(bound, "member")
-        .join(bound.select(F.col("member").alias("leader"), F.col("component").alias("group")), "leader")
-        .withColumns({"first": F.least("leader", "member"), "second": F.greatest("leader", "member")})
-        .join(compared.toDF("first", "second", "similarity"), ["first", "second"], "left")
+    leaders = bound.select(F.col("member").alias("leader"), F.col("component").alias("group"))
+    rows = active.join(bound, "member").join(leaders, "leader").join(totals, "member").select(
+        "band", "key", "member", "component", "total", (F.col("component") != F.col("group")).alias("unbound")
     )
-    outside = rows.filter(F.col("component") != F.col("group"))
-    inside = rows.filter((F.col("component") == F.col("group")) & (F.col("member") != F.col("leader")))
-    inside = inside.select("band", "key", F.col("member").alias("other"), F.col("similarity").alias("reach"))
-    in_reach = F.abs(F.col("similarity") - F.col("reach")) <= 1 - min_similarity
-    extra = outside.join(inside, ["band", "key"]).filter(in_reach).select(
-        F.least("member", "other").alias("leader"), F.greatest("member", "other").alias("member")
+    rows = written(spark, rows, "members")
+    blocks = lambda weight: F.ceil(F.sum(weight) / BLOCK_WEIGHT)
+    sizes = rows.groupBy("band", "key").agg(
+        blocks(F.col("total")).alias("n_asked"), blocks(F.when(F.col("unbound"), F.col("total"))).alias("n_asking")
     )
-    rest = _led(outside.select("member", "band", "key", "met"))
-    traits = copies.select(F.col("first_id").alias("member"), "sketch", "total")
-    few = rest.filter(F.col("n") <= SMALL_REST).select("band", "key", "member").join(traits, "member")
-    first = few.select(*(F.col(c).alias(f"first_{c}") for c in few.columns))
-    each = first.join(
-        few,
-        (F.col("first_band") == F.col("band")) & (F.col("first_key") == F.col("key"))
-        & (F.col("first_member") < F.col("member"))
-        & (F.least("total", "first_total") >= F.greatest("total", "first_total") * min_similarity)
-        & (agreeing(F.col("sketch"), F.col("first_sketch")) >= MIN_AGREEING),
-    ).withColumnRenamed("first_member", "leader")
-    pairs = extra.unionByName(each.select("leader", "member")).distinct()
-    return rest.filter(F.col("n") > SMALL_REST), pairs
+    rows = rows.join(sizes.filter("n_asking > 0"), ["band", "key"])
+
+    def dealt(own: str, other: str) -> DataFrame:
+        return rows.filter(F.col("unbound") | F.lit(own == "asked")).select(
+            "band", "key", "member", "component", F.lit(own == "asking").alias("asks"),
+            F.pmod(F.xxhash64("member"), F.col(f"n_{own}")).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}") - 1)).alias(other),
+        )
+
+    return dealt("asked", "asking").unionByName(dealt("asking", "asked"))
+
+
+def joining_links(blocks: DataFrame, texts: DataFrame, idf: np.ndarray, min_similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between the components of similar members in each pair of blocks.
+
+    Two components that are joined already aren't linked again, so there are
+    fewer links than members.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(idf)
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("asks", ignore_index=True)
+        n_asked = int((~rows["asks"]).sum())
+        parts = []
+        for first, run in sh.chunks(rows["text"].tolist()):
+            text, shingle, counts, _ = sh.shingles(run)
+            parts.append((text + first, shingle, sh.weights(shingle, counts, shared.value)))
+        text, shingle, weight = (np.concatenate(x) for x in zip(*parts, strict=True))
+        distinct, column = np.unique(shingle, return_inverse=True)
+        starts = np.searchsorted(text, np.arange(len(rows) + 1))
+        total = np.add.reduceat(weight, starts[:-1])
+        asked = slice(0, starts[n_asked])
+        component = rows["component"].to_numpy().copy()
+        own, links = np.zeros(len(distinct)), []
+        for i in range(n_asked, len(rows)):
+            mine = slice(starts[i], starts[i + 1])
+            own[column[mine]] = weight[mine]
+            common = np.add.reduceat(np.minimum(own[column[asked]], weight[asked]), starts[:n_asked])
+            own[column[mine]] = 0
+            similar = common >= min_similarity * (total[:n_asked] + total[i] - common)
+            joined = np.setdiff1d(component[:n_asked][similar], component[i])
+            links += [(component[i], other) for other in joined]
+            component[np.isin(component, joined)] = component[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    rows = blocks.join(texts.select(F.col("doc_id").alias("member"), "text"), "member")
+    return rows.groupBy("band", "key", "asked", "asking").applyInPandas(join, "a long, b long")
 
 
 def near_duplicates(
@@ -223,7 +235,7 @@ def near_duplicates(
     signed = written(spark, signatures(texts, idf), "signatures")
     copies = signed.groupBy("content").agg(
         F.min("doc_id").alias("first_id"),
-        *(F.min_by(c, "doc_id").alias(c) for c in ("bands", "sketch", "total")),
+        *(F.min_by(c, "doc_id").alias(c) for c in ("bands", "total")),
     )
     copies = written(spark, copies, "copies")
 
@@ -233,27 +245,23 @@ def near_duplicates(
     active = written(spark, _led(_crowded(buckets)), "buckets")
     needed = active.select(F.col("member").alias("doc_id")).distinct()
     texts = written(spark, with_keys(texts, needed, "doc_id").dropDuplicates(["doc_id"]), "texts")
-    members = active.select("member").distinct()
-    compared = spark.createDataFrame([], "leader long, member long, similarity double")
-    extra = spark.createDataFrame([], "leader long, member long")
-    groups = copies.select("content", F.col("first_id").alias("class_id"))
-    while not active.isEmpty() or not extra.isEmpty():
-        pairs = active.filter("leader != member").select(
-            F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member")
-        )
-        pairs = pairs.unionByName(extra).distinct()
-        pairs = pairs.join(compared, ["leader", "member"], "left_anti")
-        compared = compared.unionByName(written(spark, similarities(pairs, texts, idf), "similarities"))
-        links = compared.filter(F.col("similarity") >= min_similarity)
-        bound = components(spark, links.select(F.col("leader").alias("a"), F.col("member").alias("b")))
-        bound = members.join(bound.withColumnRenamed("node", "member"), "member", "left")
-        bound = written(spark, bound.withColumn("component", F.coalesce("component", "member")), "bound")
-        groups = copies.join(bound.withColumnRenamed("member", "first_id"), "first_id", "left").select(
-            "content", F.coalesce("component", "first_id").alias("class_id")
-        )
-        active, extra = (
-            written(spark, rows, "buckets") for rows in _unbound(active, bound, compared, copies, min_similarity)
-        )
+    pairs = active.filter("leader != member").select(
+        F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member")
+    )
+    compared = written(spark, similarities(pairs.distinct(), texts, idf), "similarities")
+    links = compared.filter(F.col("similarity") >= min_similarity)
+    bound = components(spark, links.select(F.col("leader").alias("a"), F.col("member").alias("b")))
+    bound = active.select("member").distinct().join(bound.withColumnRenamed("node", "member"), "member", "left")
+    bound = written(spark, bound.withColumn("component", F.coalesce("component", "member")), "bound")
+
+    totals = copies.select(F.col("first_id").alias("member"), "total")
+    more = joining_links(_blocks(spark, active, bound, totals), texts, idf, min_similarity)
+    joined = components(spark, more).toDF("component", "joined")
+    groups = (
+        copies.join(bound.withColumnRenamed("member", "first_id"), "first_id", "left")
+        .join(joined, "component", "left")
+        .select("content", F.coalesce("joined", "component", "first_id").alias("class_id"))
+    )
     return signed.select("doc_id", "content").join(groups, "content").groupBy("doc_id").agg(
         F.min("class_id").alias("class_id")
     )

@@ -125,6 +125,37 @@ def test_near_copies_form_one_group(spark):
     assert near_dedup.near_duplicates(spark, df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_weight", [near_dedup.BLOCK_WEIGHT, 3000])
+def test_near_duplicates_keep_the_links_of_all_pairs(spark, monkeypatch, block_weight):
+    """A large group of copies with few to many replaced words, against all pairs compared in plain Python."""
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", block_weight)
+    draws, texts = np.random.default_rng(5), {}
+    for i in range(240):
+        words = prose(i % 3, 220)
+        for at in draws.integers(220, size=draws.integers(1, 12)):
+            words[at] = f"new{i}x{at % 7}"
+        texts[i] = " ".join(words)
+    shingles = {i: Counter(zip(*(t.split()[k:] for k in range(5)), strict=False)) for i, t in texts.items()}
+    n_texts = Counter(s for found in shingles.values() for s in found)
+    weigh = lambda s, n: (1 + np.log(n)) * (1 - np.log(n_texts[s] / len(texts)) / np.log(len(texts)))
+    weights = {i: {s: weigh(s, n) for s, n in found.items()} for i, found in shingles.items()}
+    totals = {i: sum(w.values()) for i, w in weights.items()}
+
+    def similarity(a: int, b: int) -> float:
+        common = sum(min(w, weights[b][s]) for s, w in weights[a].items() if s in weights[b])
+        return common / (totals[a] + totals[b] - common)
+
+    df = spark.createDataFrame(list(texts.items()), DOCS)
+    group = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark, df).collect()}
+    similar = {(a, b): similarity(a, b) for a in texts for b in range(a)}
+    links = [pair for pair, s in similar.items() if s >= 0.801]
+    assert len(links) > 200
+    assert np.mean([group[a] == group[b] for a, b in links]) > 0.99
+    assert set(group) == set(texts)
+    alone = [i for i in texts if all(s < 0.799 for pair, s in similar.items() if i in pair)]
+    assert alone and all(group[i] == i for i in alone)
+
+
 def test_samples_agree_as_often_as_weights_overlap():
     draws = np.random.default_rng(5)
     shingle = draws.integers(1 << 48, size=300, dtype=np.uint64)
