@@ -220,7 +220,7 @@ class KnownWords:
         nodes[~known] = first + self.rows
         end = self.rows + len(at)
         if not self.rows <= end <= len(self.store.left) <= 2 * max(end, KEPT_ROWS):
-            self._resize(max(end, KEPT_ROWS))
+            self._resize(max(end, KEPT_ROWS) * 5 // 4)  # with room for later texts
         for name, values in vars(new).items():
             getattr(self.store, name)[self.rows : end] = values
         if end <= KEPT_ROWS:
