@@ -12,7 +12,9 @@ beside silver, all of it by landing or by event day:
 
 A run types the landed rows, finds the event days with new rows or other prices
 and counts these days' sessions.  From the users' days it then follows on which
-other days sessions get new numbers.  Only all these days are written again.
+other days sessions get new numbers.  Only all these days are written again, and
+on them only the users with new rows or numbers are worked out anew: the other
+rows are copied from silver without a shuffle.
 
 The days are noted in ``runs`` before any of them is touched, and a run is marked as
 finished last.  So a run that failed is made good by running the landing again,
@@ -32,7 +34,7 @@ from clicklake.config import RefineConfig
 from clicklake.operators.cleaning import apply_price_policy, fill_text, require, stamp, type_events
 from clicklake.operators.sessions import BUCKET, add_time_bucket, busy_buckets, number_sessions
 from clicklake.operators.stats import value_at
-from clicklake.plans.silver import bind_by_position
+from clicklake.plans.silver import bind_by_position, read_silver
 from clicklake.schemas import (
     PRICE_COLUMN,
     RAW_COLUMNS,
@@ -61,6 +63,34 @@ def _days(df: DataFrame) -> set[date]:
     return {row.event_date for row in df.select("event_date").distinct().collect()}
 
 
+#: Places for the marks of users' days: with a million marks, one unmarked day in 17 is taken for a marked one.
+_PLACES = 1 << 24
+
+
+def divide(df: DataFrame, marked: DataFrame, whole: Iterable[date] = ()) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` on users' days that ``marked`` has too, or on a ``whole`` day, and all the others.
+
+    ``marked`` becomes a table of bits small enough to broadcast, however many
+    users there are, so ``df`` isn't shuffled.  A few of the other users' days have the bit of
+    a marked one and go with it; the same days do so in every table.
+    """
+    place = F.pmod(F.xxhash64("user_id", "event_date"), F.lit(_PLACES))
+    word, bit = F.shiftright(place, 6).alias("__word"), (place % 64).cast("int")
+    bits = marked.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("__bits"))
+    bits = bits.groupBy("__word").agg(F.bit_or("__bits").alias("__bits"))
+    rows = df.select("*", word).join(F.broadcast(bits), "__word", "left")
+    found = F.call_function("shiftright", F.col("__bits"), bit).bitwiseAND(1) == 1
+    inside = F.coalesce(found, F.lit(False)) | F.col("event_date").isin(set(whole))
+    return rows.filter(inside).select(df.columns), rows.filter(~inside).select(df.columns)
+
+
+def unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of ``arrived`` that ``known`` doesn't have, found in one shuffle."""
+    both = arrived.withColumn("__known", F.lit(False)).unionByName(known.withColumn("__known", F.lit(True)))
+    rows = both.groupBy(arrived.columns).agg(F.bool_or("__known").alias("__known"))
+    return rows.filter("not __known").drop("__known")
+
+
 def price_policy(prices: DataFrame, config: RefineConfig, last_fill: float | None,
                  made: list[str]) -> tuple[int, str, float | None]:
     """The number of rows, the policy for missing prices and the fill value, from how often each price occurred.
@@ -124,16 +154,24 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
     write_table(prices, f"{state}/prices/landed_on={landed_on}")
     earlier = read_if_any(spark, f"{state}/events", EVENTS).filter(F.col("landed_on") < F.lit(landed_on))
     known = earlier.filter(F.col("event_date").isin(_days(arrived))).select(columns)
-    new = arrived.select(columns).subtract(known).hint("rebalance", "event_date")
+    if finished:
+        known, _ = divide(known, arrived)
+    new = unseen(arrived.select(columns), known).hint("rebalance", "event_date")
     write_table(new, f"{state}/events/landed_on={landed_on}", ["event_date"])
 
     events = read_if_any(spark, f"{state}/events", EVENTS)
     prices = read_table(spark, f"{state}/prices", None, PRICES)
     total, policy, fill = price_policy(prices, config, last and last.fill_value, made)
-    changed = _days(events.filter(~F.col("landed_on").isin([r.landed_on for r in finished])))
-    changed |= {day for r in runs if r not in finished for day in r.days}
+    pending = events.filter(~F.col("landed_on").isin([r.landed_on for r in finished]))
+    pending = pending.select("landed_on", "event_date").distinct().collect()
+    changed = {row.event_date for row in pending}
+    # days on which silver or the prices can't be relied on are worked out for all users
+    whole = {row.event_date for row in pending if not finished or row.landed_on != landed_on}
+    whole |= {day for r in runs if r not in finished for day in r.days}
     if last and (policy, fill) != (last.policy, last.fill_value):
-        changed |= _days(events.filter(F.col(PRICE_COLUMN).isNull()))
+        whole |= _days(events.filter(F.col(PRICE_COLUMN).isNull()))
+    changed |= whole
+    landed = events.filter(F.col("landed_on") == F.lit(landed_on))
 
     def priced(days: set[date]) -> DataFrame:
         rows = events.filter(F.col("event_date").isin(days)).select(columns)
@@ -145,27 +183,37 @@ def add_landing(spark: SparkSession, raw: DataFrame, landed_on: date, silver: st
         return busy_buckets(rows, rows_per_bucket=config.rows_per_bucket, bucket_seconds=config.bucket_seconds)
 
     times = priced(changed).select("user_id", "event_time", "event_date")
+    visits = read_if_any(spark, f"{state}/visits", VISITS)
+    unchanged = visits.filter(~F.col("event_date").isin(changed))
+    if changed - whole:
+        times, _ = divide(times, landed, whole)
+        unchanged = unchanged.unionByName(divide(visits.filter(F.col("event_date").isin(changed)), landed, whole)[1])
     sessions = number_sessions(times, gap_seconds=config.gap_seconds, bucket_seconds=config.bucket_seconds,
                                busy=busy(times), daily=True)
     counted = sessions.groupBy("user_id", "event_date").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.max("session").alias("sessions")
     )
-    unchanged = read_if_any(spark, f"{state}/visits", VISITS).filter(~F.col("event_date").isin(changed))
     visits = unchanged.withColumnRenamed("opening", "was").unionByName(counted, allowMissingColumns=True)
     visits = stage(user_days(visits, config.gap_seconds), "visits", made)
-    days = changed | _days(visits.filter(F.col("was") != F.col("opening")))
+    renumbered = visits.filter(~F.col("was").eqNullSafe(F.col("opening"))).select("user_id", "event_date")
+    days = changed | _days(renumbered)
     visits = visits.filter(F.col("event_date").isin(days)).drop("was")
     emptied = days - _days(visits)
     _note(spark, state, landed_on, False, policy, fill, days)
 
-    rows = priced(days)
+    rows, copied = priced(days), None
+    if days - whole:
+        rows, _ = divide(rows, renumbered, whole)
+        _, copied = divide(read_silver(spark, silver).filter(F.col("event_date").isin(days)), renumbered, whole)
     bucketed = add_time_bucket(rows, bucket_seconds=config.bucket_seconds, busy=busy(rows))
     shuffled = bucketed.repartition("user_id", BUCKET)
     unique = shuffled.dropDuplicates() if policy == "impute" else shuffled  # a filled row can equal a priced one
     numbered = number_sessions(unique, gap_seconds=config.gap_seconds, times=shuffled, openings=visits)
     labelled = numbered.withColumn("session_id", F.concat_ws("_", "user_id", "session"))
-    stamped = stamp(labelled, "event_time", ingested_at).select(*SILVER_COLUMNS)
-    replace_days(stamped.hint("rebalance", "event_date"), silver, emptied)
+    written = stamp(labelled, "event_time", ingested_at).select(*SILVER_COLUMNS).hint("rebalance", "event_date")
+    if copied is not None:
+        written = written.unionByName(copied)
+    replace_days(written, silver, emptied)
     replace_days(visits.hint("rebalance", "event_date"), f"{state}/visits", emptied)
     _note(spark, state, landed_on, True, policy, fill, days)
     clear(spark, made)

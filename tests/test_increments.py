@@ -76,6 +76,19 @@ def test_every_landing_leaves_what_a_full_refinement_gives(spark, landings, tmp_
     assert policies == ["keep", "drop", "impute", "impute", "drop", "drop"]
 
 
+def test_a_landing_works_out_only_the_users_that_it_changes(spark, tmp_path):
+    silver, state = str(tmp_path / "silver"), str(tmp_path / "state")
+    # Made-up events: user 1 gets a late session, which renumbers the next day; user 2 only shares the days.
+    first = [event(f"0{day} 10:00:00 UTC", user=user) for day in (1, 2) for user in (1, 2)]
+    for day, rows in ((11, first), (12, [event("01 20:00:00 UTC")])):
+        landed = spark.createDataFrame(rows, text_schema(RAW_COLUMNS))
+        increments.add_landing(spark, landed, date(2024, 10, day), silver, state, ingested_at=f"2024-10-{day} 00:00:00")
+    found = read_silver(spark, silver).select("session_id", "event_date", F.dayofmonth("ingestion_ts").alias("run"))
+    assert sorted((r.session_id, r.event_date.day, r.run) for r in found.collect()) == [
+        ("1_1", 1, 12), ("1_2", 1, 12), ("1_3", 2, 12), ("2_1", 1, 11), ("2_2", 2, 11)
+    ]
+
+
 @pytest.mark.parametrize("again", [True, False])
 def test_a_failed_run_is_made_good_by_the_next(spark, landings, tmp_path, monkeypatch, again):
     silver, state = str(tmp_path / "silver"), str(tmp_path / "state")
