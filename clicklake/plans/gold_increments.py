@@ -39,9 +39,15 @@ def _summaries(silver: DataFrame, config: GoldConfig) -> dict[str, DataFrame]:
 
 def _gold_of(days: dict[str, DataFrame], config: GoldConfig) -> dict[str, DataFrame]:
     """The three gold tables from the summaries of all days."""
-    funnel = days["visitors"].groupBy("event_type").agg(
-        F.sum("events").alias("events"), F.count_distinct("user_id").alias("users"),
-        F.count_distinct("session_id").alias("sessions"),
+    # a session belongs to one user, so one shuffle by user serves to count both
+    sessions = days["visitors"].repartition("user_id").groupBy("event_type", "user_id", "session_id").agg(
+        F.sum("events").alias("events")
+    )
+    users = sessions.groupBy("event_type", "user_id").agg(
+        F.sum("events").alias("events"), F.count("session_id").alias("sessions")
+    )
+    funnel = users.groupBy("event_type").agg(
+        F.sum("events").alias("events"), F.count("user_id").alias("users"), F.sum("sessions").alias("sessions")
     )
     added = [F.sum(c).alias(c) for c in ("exact", "huge", "purchases", "views")]
     totals = days["performance"].groupBy("dimension", "value").agg(*added, F.max("has_nan").alias("has_nan"))

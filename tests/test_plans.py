@@ -9,7 +9,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from clicklake.config import GoldConfig
 from clicklake.operators import analytics, cleaning, sessions
+from clicklake.plans import gold_increments
 from clicklake.plans.silver import refine
 from clicklake.queries import source
 from tests.conftest import data_dir
@@ -53,6 +55,19 @@ def test_silver_reads_and_shuffles_whole_events_once(spark):
     assert not any("BroadcastNestedLoopJoin" in ln or "CartesianProduct" in ln for ln in lines)
 
 
+def test_funnel_of_summaries_counts_users_and_sessions_without_copying_rows(spark):
+    summaries = {
+        "visitors": spark.createDataFrame(
+            [("view", 1, "1_1", 2), ("view", 1, "1_1", 1), ("view", 1, "1_2", 1), ("view", 2, "2_1", 1)],
+            "event_type string, user_id long, session_id string, events long"),
+        "performance": analytics.performance_parts(source(spark, data_dir("sf0.001"), "refined_events")),
+        "activity": spark.createDataFrame([], "dow string, hour int, event_type string, events long"),
+    }
+    funnel = gold_increments._gold_of(summaries, GoldConfig())["gold_funnel"]
+    assert [(r.event_type, r.events, r.users, r.sessions) for r in funnel.collect()] == [("view", 5, 2, 3)]
+    assert "Expand" not in _static_plan(spark, lambda: gold_increments._gold_of(summaries, GoldConfig())["gold_funnel"])
+
+
 def test_performance_scans_once_with_pruned_columns(spark):
     plan = _static_plan(spark, lambda: analytics.performance(
         source(spark, data_dir("sf0.001"), "refined_events")))
