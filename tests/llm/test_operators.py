@@ -363,6 +363,24 @@ def test_samples_do_not_depend_on_the_words_met_before(pieces, monkeypatch):
     segmentations.known_words.cache_clear()
 
 
+def test_characters_beyond_the_vocabulary_and_texts_with_one_segmentation(pieces):
+    texts = ["an otter \U0001F9A6 and \U00020000", "\n\n", "a river"]
+    drawn = segmentations.sample(texts, np.arange(3, dtype=np.uint64), pieces, 2)
+    assert Counter(text for text, *_ in drawn) == {0: 2, 1: 1, 2: 2}
+    assert all(pieces.decode(ids) == texts[text] for text, _, ids, _, _ in drawn)
+    assert len(segmentations.sample(texts[1:2], np.zeros(1, np.uint64), pieces, 2)) == 1
+
+
+def test_lattices_of_many_words_take_little_memory(pieces):
+    codes = segmentations._codes("".join(" " + word for word in prose(3, 2000)).replace(" ", "▁"))
+    starts = np.flatnonzero(codes == ord("▁"))
+    ends = np.append(starts[1:], len(codes))
+    left = np.concatenate([np.arange(end - start, -1, -1) for start, end in zip(starts, ends, strict=True)])
+    rows = np.concatenate([np.append(np.arange(start, end), start) for start, end in zip(starts, ends, strict=True)])
+    lattice = segmentations.build_lattice(codes[rows], left, pieces)
+    assert sum(column.nbytes for column in vars(lattice).values()) < 100 * len(rows)
+
+
 def test_segmentations_decode_to_the_text(spark, pieces):
     texts = ["Über  uns:\n☃ 漢字 ok", "", None, "x" * 3000, " lead", "a"]
     df = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("sample", F.lit("clash"))
